@@ -30,3 +30,28 @@ sc AS (
 mx AS (SELECT cpg, max(lbf) AS m FROM sc GROUP BY cpg),
 ex AS (SELECT sc.*, exp(sc.lbf - mx.m) AS e FROM sc JOIN mx ON sc.cpg = mx.cpg)
 SELECT cpg, idx, CASE WHEN fin THEN e / sum(e) OVER (PARTITION BY cpg) END AS alpha, lbf FROM ex"""
+
+
+def finemap_susie(spark: SparkSession, root: str) -> DataFrame:
+    """Eight-effect fine-mapping results per harmonised variant."""
+    from ..operators import finemap as FM
+    t = Inputs(spark, root)
+    fit = FM.fit_susie(t.matched, t.ld, L=8)
+    return FM.results_from_fit(fit, t.matched)
+
+
+def finemap_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Per trait and effect of the eight-effect model: V, log Bayes factor, credible set."""
+    from ..operators import finemap as FM
+    t = Inputs(spark, root)
+    return FM.effects_from_fit(FM.fit_susie(t.matched, t.ld, L=8))
+
+
+def finemap_batched(spark: SparkSession, root: str) -> DataFrame:
+    """Fine-mapping in batches of 25 neighbouring traits, with per-trait status."""
+    from ..operators import finemap as FM
+    from ..operators import locus as L
+    t = Inputs(spark, root)
+    fit = FM.fit_susie_batched(t.matched, t.ld, L.genomic_batches(t.lead, 25), L=8)
+    return fit.filter("row_kind IN ('variant', 'status')").select(
+        "group_id", "cpg", "row_kind", "idx", "pip", "post_mean_beta", "post_sd_beta", "cs_id", "status")
