@@ -9,20 +9,27 @@ zt = z * sqrt((n-1) / (z^2 + n - 2)).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .harmonise import duplicate_idx
 
 
 def finemap_single_effect(matched: DataFrame, prior_variance: float = 0.2) -> DataFrame:
-    """(cpg, idx, alpha, lbf) for traits without a repeated idx and with a sample size."""
-    dups = duplicate_idx(matched).select("cpg").distinct()
-    rows = matched.join(dups, "cpg", "left_anti")
-    n_by_trait = (rows.groupBy("cpg")
-                  .agg(F.bround(F.median("samplesize"), 0).alias("n"),
-                       F.bool_and(~F.isnan("Z") & (F.abs("Z") != float("inf"))).alias("_finite"))
-                  .filter(F.col("n").isNotNull()))
+    """(cpg, idx, alpha, lbf) for traits without a repeated idx and with a sample size.
+
+    Every per-trait quantity (repeated idx, median sample size, softmax
+    normaliser) is a window over the trait, so the matched rows are
+    shuffled once by trait and every window reuses that partitioning. A
+    trait's rows are its locus window, bounded by the window width.
+    """
+    by_trait = Window.partitionBy("cpg")
+    by_variant = Window.partitionBy("cpg", "idx")
+    flagged = matched.select(
+        "cpg", "idx", "Z",
+        F.max(F.count(F.lit(1)).over(by_variant)).over(by_trait).alias("_max_rep"),
+        F.bround(F.median("samplesize").over(by_trait), 0).alias("n"),
+        F.bool_and(~F.isnan("Z") & (F.abs("Z") != float("inf"))).over(by_trait).alias("_finite"))
+    rows = flagged.filter((F.col("_max_rep") == 1) & F.col("n").isNotNull())
     z, n = F.col("Z"), F.col("n")
     zt = z * F.sqrt((n - 1) / (z * z + n - 2))
     d = n - 1
@@ -30,11 +37,8 @@ def finemap_single_effect(matched: DataFrame, prior_variance: float = 0.2) -> Da
     s2 = F.lit(1.0) / d
     v = F.lit(prior_variance)
     lbf = 0.5 * F.log(s2 / (v + s2)) + 0.5 * (b * b / s2) * v / (v + s2)
-    scored = (rows.join(n_by_trait, "cpg")
-              .select("cpg", "idx", "_finite",
-                      F.when(F.col("_finite"), lbf).alias("lbf")))
-    norm = scored.groupBy("cpg").agg(F.max("lbf").alias("_m"))
-    scored = scored.join(norm, "cpg").withColumn("_e", F.exp(F.col("lbf") - F.col("_m")))
-    total = scored.groupBy("cpg").agg(F.sum("_e").alias("_s"))
-    return (scored.join(total, "cpg")
-            .select("cpg", "idx", F.when(F.col("_finite"), F.col("_e") / F.col("_s")).alias("alpha"), "lbf"))
+    scored = rows.select("cpg", "idx", "_finite", F.when(F.col("_finite"), lbf).alias("lbf"))
+    e = F.exp(F.col("lbf") - F.max("lbf").over(by_trait))
+    return (scored.withColumn("_e", e)
+            .select("cpg", "idx",
+                    F.when(F.col("_finite"), F.col("_e") / F.sum("_e").over(by_trait)).alias("alpha"), "lbf"))

@@ -36,15 +36,15 @@ def finemap_susie(spark: SparkSession, root: str) -> DataFrame:
     """Eight-effect fine-mapping results per harmonised variant."""
     from ..operators import finemap as FM
     t = Inputs(spark, root)
-    fit = FM.fit_susie(t.matched, t.ld, L=8)
-    return FM.results_from_fit(fit, t.matched)
+    matched = t.matched_checkpoint
+    return FM.results_from_fit(FM.fit_susie(matched, t.ld, L=8), matched)
 
 
 def finemap_effects(spark: SparkSession, root: str) -> DataFrame:
     """Per trait and effect of the eight-effect model: V, log Bayes factor, credible set."""
     from ..operators import finemap as FM
     t = Inputs(spark, root)
-    return FM.effects_from_fit(FM.fit_susie(t.matched, t.ld, L=8))
+    return FM.effects_from_fit(FM.fit_susie(t.matched_checkpoint, t.ld, L=8))
 
 
 def finemap_batched(spark: SparkSession, root: str) -> DataFrame:
@@ -52,6 +52,6 @@ def finemap_batched(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import finemap as FM
     from ..operators import locus as L
     t = Inputs(spark, root)
-    fit = FM.fit_susie_batched(t.matched, t.ld, L.genomic_batches(t.lead, 25), L=8)
+    fit = FM.fit_susie_batched(t.matched_checkpoint, t.ld, L.genomic_batches(t.lead, 25), L=8)
     return fit.filter("row_kind IN ('variant', 'status')").select(
         "group_id", "cpg", "row_kind", "idx", "pip", "post_mean_beta", "post_sd_beta", "cs_id", "status")

@@ -18,6 +18,7 @@ from ..functions import variants as V
 from ..operators import clean as C
 from ..operators import harmonise as H
 from ..operators import locus as L
+from ..session import checkpoint_root
 from ..sources import tables as S
 
 
@@ -87,6 +88,17 @@ class Inputs:
     def matched(self) -> DataFrame:
         return H.harmonise(self.window, self.panel)
 
+    @cached_property
+    def matched_checkpoint(self) -> DataFrame:
+        """The matched rows computed once and saved under the checkpoint folder.
+
+        Later plans (the fit, the join back of results) read the saved rows
+        instead of recomputing cleaning, windows and matching; a lost
+        executor recomputes from this point only.
+        """
+        checkpoint_root(self.spark)
+        return self.matched.checkpoint(eager=True)
+
 
 # Reference SQL (DuckDB dialect) of the shared derived tables, as a chain of
 # common table expressions over the input tables registered under their
