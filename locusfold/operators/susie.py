@@ -91,21 +91,32 @@ def _lbf_model_grid(betahat, shat2, log_prior, log_v):
     return (m + np.log(np.exp(x - m).sum(axis=1, keepdims=True)))[:, 0]
 
 
-def _optimise_prior_variance(betahat, shat2, log_prior):
+def _grid_max(betahat, shat2, log_prior, grid):
+    vals = _lbf_model_grid(betahat, shat2, log_prior, grid)
+    k = int(np.argmax(vals))
+    return k, grid[k], float(vals[k])
+
+
+def _optimise_prior_variance(betahat, shat2, log_prior, previous: float = 0.0):
     """Maximise the effect's log Bayes factor over log V in [-30, 15].
 
-    A coarse grid finds the best basin, two finer grids around the best
-    point refine it (final step 0.001 on the log scale). V = 0 when no
+    From a previous positive V the search starts with a local grid around
+    it (+-1 on the log scale); otherwise, or when the best point sits on the
+    edge of that grid, a coarse grid over the whole range finds the basin.
+    A final fine grid refines to a log-scale step of 0.005. V = 0 when no
     prior variance beats the null (log Bayes factor <= 0).
     """
-    grid = np.arange(-30.0, 15.0 + 1e-9, 0.5)
-    vals = _lbf_model_grid(betahat, shat2, log_prior, grid)
-    best = grid[int(np.argmax(vals))]
-    for half, step in ((0.5, 0.02), (0.02, 0.001)):
-        grid = np.arange(best - half, best + half + step / 2, step)
-        vals = _lbf_model_grid(betahat, shat2, log_prior, grid)
-        best = grid[int(np.argmax(vals))]
-    f = float(vals.max())
+    best = None
+    if previous > 0:
+        local = np.arange(np.log(previous) - 1.0, np.log(previous) + 1.0 + 1e-9, 0.05)
+        k, best, _ = _grid_max(betahat, shat2, log_prior, local)
+        if k in (0, len(local) - 1):
+            best = None
+    if best is None:
+        _, best, _ = _grid_max(betahat, shat2, log_prior, np.arange(-30.0, 15.0 + 1e-9, 1.0))
+        _, best, _ = _grid_max(betahat, shat2, log_prior, np.arange(best - 1.0, best + 1.0 + 1e-9, 0.05))
+    _, best, f = _grid_max(betahat, shat2, log_prior, np.arange(best - 0.05, best + 0.05 + 1e-9, 0.005))
+    best = min(max(best, -30.0), 15.0)
     return (float(np.exp(best)), f) if f > 0 else (0.0, 0.0)
 
 
@@ -143,7 +154,7 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
     xtxr = xtx_dot((alpha * mu).sum(axis=0))
     fit = SusieFit(alpha, mu, mu2, V, lbf)
     prev = -np.inf
-    for _ in range(max_iter):
+    for it in range(max_iter):
         for l in range(L):
             bl = alpha[l] * mu[l]
             xtxr_minus = xtxr - xtx_dot(bl)
@@ -151,7 +162,7 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
             betahat = r / d
             shat2 = sigma2 / d
             if estimate_prior_variance:
-                V[l], lbf[l] = _optimise_prior_variance(betahat, shat2, log_prior)
+                V[l], lbf[l] = _optimise_prior_variance(betahat, shat2, log_prior, V[l] if it else 0.0)
             else:
                 lbf[l] = _lbf_model(betahat, shat2, log_prior, V[l])
             if V[l] > 0:
