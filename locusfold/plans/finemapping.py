@@ -55,3 +55,10 @@ def finemap_batched(spark: SparkSession, root: str) -> DataFrame:
     fit = FM.fit_susie_batched(t.matched_checkpoint, t.ld, L.genomic_batches(t.lead, 25), L=8)
     return fit.filter("row_kind IN ('variant', 'status')").select(
         "group_id", "cpg", "row_kind", "idx", "pip", "post_mean_beta", "post_sd_beta", "cs_id", "status")
+
+
+def finemap_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per harmonised trait: outcome of the eight-effect fit, iterations and convergence."""
+    from ..operators import finemap as FM
+    t = Inputs(spark, root)
+    return FM.status_from_fit(FM.fit_susie(t.matched_checkpoint, t.ld, L=8)).drop("group_id")

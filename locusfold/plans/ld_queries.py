@@ -69,3 +69,16 @@ mem AS (SELECT DISTINCT cpg, idx FROM matched),
 bat AS (SELECT cpg, CAST(floor((row_number() OVER (ORDER BY chr, pos, cpg) - 1) / 25) AS BIGINT) AS batch FROM lead)
 SELECT b.batch, m.idx, count(DISTINCT m.cpg) AS traits
 FROM mem m JOIN bat b ON m.cpg = b.cpg GROUP BY b.batch, m.idx"""
+
+
+def ld_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per trait with matched variants: OK, or NO_LD when none of them has a stored diagonal."""
+    t = Inputs(spark, root)
+    return M.ld_status(M.members(t.matched), t.ld)
+
+
+LD_STATUS_SQL = "WITH " + MATCHED_CTE + """,
+mem AS (SELECT DISTINCT cpg, idx FROM matched),
+ok AS (SELECT DISTINCT m.cpg FROM mem m JOIN ld_pairs l ON l.i = m.idx AND l.j = m.idx)
+SELECT DISTINCT m.cpg, CASE WHEN ok.cpg IS NULL THEN 'NO_LD' ELSE 'OK' END AS status
+FROM mem m LEFT JOIN ok ON m.cpg = ok.cpg"""

@@ -59,3 +59,12 @@ def test_effects_query_has_eight_effects_per_fitted_trait(spark, data_dir):
     for r in eff:
         per.setdefault(r.cpg, []).append(r.effect)
     assert per and all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 8 for v in per.values())
+
+
+def test_status_query_reports_every_harmonised_trait(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    st = finemapping.finemap_status(spark, root).collect()
+    t = Inputs(spark, root)
+    traits = {r.cpg for r in t.matched.select("cpg").distinct().collect()}
+    assert {r.cpg for r in st} == traits and len(st) == len(traits)
+    assert all(r.status in ("SUCCESS", "DUPLICATE_IDX", "NO_LD") or r.status.startswith("FAILED") for r in st)

@@ -63,3 +63,39 @@ def test_ld_symmetrised_rejects_a_pair_stored_twice(spark):
                 ld=[(1, 1, 1.0), (1, 2, 0.5), (1, 2, 0.5)])
     with pytest.raises(Exception, match="stored twice"):
         ld_queries.ld_symmetrised(spark, root).collect()
+
+
+def test_panel_af_source_keeps_af_on_flipped_rows(spark):
+    from locusfold.operators import harmonise as H
+    from locusfold.plans.inputs import Inputs
+    root = _run(spark, [assoc_row("cg1", "chr1:100:SNP", 1e-9, a1="A", a2="G", af=0.3)], [(7, "1", 100, "A", "G")])
+    t = Inputs(spark, root)
+    (row,) = H.harmonise(t.window, t.panel, af_source="panel").collect()
+    assert row.flipped and row.AF == 0.3 and row.Z < 0
+
+
+def test_keep_first_resolves_repeated_index(spark):
+    from locusfold.operators import harmonise as H
+    from locusfold.plans.inputs import Inputs
+    root = _run(spark, [assoc_row("cg1", "chr1:100:SNP", 1e-9, a1="G", a2="A"),
+                        assoc_row("cg1", "chr1:100:SNP", 1e-12, a1="A", a2="G")],
+                [(1, "1", 100, "A", "G")])
+    rows = H.resolve_duplicates(Inputs(spark, root).matched, "keep_first").collect()
+    assert [(r.idx, r.flipped) for r in rows] == [(1, False)]
+
+
+def test_full_storage_symmetrise_averages_both_triangles(spark):
+    from locusfold.operators import ld as M
+    ld = spark.createDataFrame([(1, 1, 1.0), (1, 2, 0.4), (2, 1, 0.6), (2, 2, 1.0)], "i long, j long, r double")
+    got = {(r.i, r.j): r.r for r in M.symmetrise(ld, storage="full").collect()}
+    assert got == {(1, 1): 1.0, (2, 2): 1.0, (1, 2): 0.5, (2, 1): 0.5}
+    upper = {(r.i, r.j): r.r for r in M.symmetrise(ld.filter("i <= j"), storage="upper").collect()}
+    assert upper == {(1, 1): 1.0, (2, 2): 1.0, (1, 2): 0.4, (2, 1): 0.4}
+
+
+def test_ld_status_marks_traits_without_stored_entries(spark):
+    root = _run(spark, [assoc_row("cg1", "chr1:100:SNP", 1e-9, a1="G", a2="A"),
+                        assoc_row("cg2", "chr1:200:SNP", 1e-9, a1="G", a2="A")],
+                [(1, "1", 100, "A", "G"), (2, "1", 200, "A", "G")], ld=[(1, 1, 1.0)])
+    got = {r.cpg: r.status for r in ld_queries.ld_status(spark, root).collect()}
+    assert got == {"cg1": "OK", "cg2": "NO_LD"}
