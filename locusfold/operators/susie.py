@@ -82,41 +82,57 @@ def _lbf_model(betahat, shat2, log_prior, v):
     return _logsumexp(_log_bf(betahat, shat2, v) + log_prior)
 
 
-def _lbf_model_grid(betahat, shat2, log_prior, log_v):
-    """Effect log Bayes factor at every prior variance exp(log_v), in one array operation."""
+def _lbf_model_grid(z2, shat2, log_prior, log_v):
+    """Effect log Bayes factor at every prior variance exp(log_v), in one array operation.
+
+    ``z2`` is (betahat / shat)^2 per variant; ``shat2`` and ``log_prior`` are
+    per-variant arrays or scalars when equal for every variant.
+    """
     v = np.exp(log_v)[:, None]
-    lbf = 0.5 * np.log(shat2 / (v + shat2)) + 0.5 * (betahat * betahat / shat2) * (v / (v + shat2))
-    x = lbf + log_prior
+    x = 0.5 * np.log(shat2 / (v + shat2)) + (0.5 * z2) * (v / (v + shat2)) + log_prior
     m = x.max(axis=1, keepdims=True)
     return (m + np.log(np.exp(x - m).sum(axis=1, keepdims=True)))[:, 0]
 
 
-def _grid_max(betahat, shat2, log_prior, grid):
-    vals = _lbf_model_grid(betahat, shat2, log_prior, grid)
-    k = int(np.argmax(vals))
+def _grid_max(z2, shat2, log_prior, grid):
+    vals = _lbf_model_grid(z2, shat2, log_prior, grid)
+    k = int(vals.argmax())
     return k, grid[k], float(vals[k])
 
 
+LOG_V_MIN, LOG_V_MAX = -30.0, 15.0
+_COARSE_GRID = np.arange(LOG_V_MIN, LOG_V_MAX + 1e-9, 1.0)
+_LOCAL_STEPS = np.arange(-1.0, 1.0 + 1e-9, 0.05)
+_FINE_STEPS = np.arange(-0.05, 0.05 + 1e-9, 0.005)
+
+
 def _optimise_prior_variance(betahat, shat2, log_prior, previous: float = 0.0):
     """Maximise the effect's log Bayes factor over log V in [-30, 15].
 
-    From a previous positive V the search starts with a local grid around
-    it (+-1 on the log scale); otherwise, or when the best point sits on the
-    edge of that grid, a coarse grid over the whole range finds the basin.
-    A final fine grid refines to a log-scale step of 0.005. V = 0 when no
-    prior variance beats the null (log Bayes factor <= 0).
+    From a previous positive V the search first tries a fine grid around it
+    (+-0.05 on the log scale, step 0.005) and stops there when the best point
+    is inside that grid, as it is once the fit settles. Otherwise a local
+    grid (+-1, step 0.05) follows, and when its best point sits on the edge
+    too, a coarse grid over the whole range finds the basin. A final fine
+    grid refines to a log-scale step of 0.005. V = 0 when no prior variance
+    beats the null (log Bayes factor <= 0).
     """
+    z2 = betahat * betahat / shat2
     best = None
     if previous > 0:
-        local = np.arange(np.log(previous) - 1.0, np.log(previous) + 1.0 + 1e-9, 0.05)
-        k, best, _ = _grid_max(betahat, shat2, log_prior, local)
-        if k in (0, len(local) - 1):
+        start = np.log(previous)
+        k, best, f = _grid_max(z2, shat2, log_prior, start + _FINE_STEPS)
+        if 0 < k < len(_FINE_STEPS) - 1:
+            best = min(max(best, LOG_V_MIN), LOG_V_MAX)
+            return (float(np.exp(best)), f) if f > 0 else (0.0, 0.0)
+        k, best, _ = _grid_max(z2, shat2, log_prior, start + _LOCAL_STEPS)
+        if k in (0, len(_LOCAL_STEPS) - 1):
             best = None
     if best is None:
-        _, best, _ = _grid_max(betahat, shat2, log_prior, np.arange(-30.0, 15.0 + 1e-9, 1.0))
-        _, best, _ = _grid_max(betahat, shat2, log_prior, np.arange(best - 1.0, best + 1.0 + 1e-9, 0.05))
-    _, best, f = _grid_max(betahat, shat2, log_prior, np.arange(best - 0.05, best + 0.05 + 1e-9, 0.005))
-    best = min(max(best, -30.0), 15.0)
+        _, best, _ = _grid_max(z2, shat2, log_prior, _COARSE_GRID)
+        _, best, _ = _grid_max(z2, shat2, log_prior, best + _LOCAL_STEPS)
+    _, best, f = _grid_max(z2, shat2, log_prior, best + _FINE_STEPS)
+    best = min(max(best, LOG_V_MIN), LOG_V_MAX)
     return (float(np.exp(best)), f) if f > 0 else (0.0, 0.0)
 
 
@@ -139,8 +155,11 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
     d = scale * np.diag(R).astype(float)
     if np.any(d <= 0):
         raise ValueError("correlation matrix has a non-positive diagonal")
+    d_common = float(d[0]) if np.all(d == d[0]) else None
     yty = scale
-    log_prior = np.full(p, -np.log(p))
+    # Uniform prior over variants; with a unit diagonal every variant has the
+    # same standard error, and both are then carried as scalars.
+    log_prior = -np.log(p)
     alpha = np.full((L, p), 1.0 / p)
     mu = np.zeros((L, p))
     mu2 = np.zeros((L, p))
@@ -148,19 +167,17 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
     lbf = np.zeros(L)
     kl = np.zeros(L)
 
-    def xtx_dot(v):
-        return scale * (R @ v)
-
-    xtxr = xtx_dot((alpha * mu).sum(axis=0))
+    # XtX b_l of every effect, kept so each step needs one product with R.
+    xtx_b = np.zeros((L, p))
+    xtxr = xtx_b.sum(axis=0)
     fit = SusieFit(alpha, mu, mu2, V, lbf)
     prev = -np.inf
     for it in range(max_iter):
         for l in range(L):
-            bl = alpha[l] * mu[l]
-            xtxr_minus = xtxr - xtx_dot(bl)
+            xtxr_minus = xtxr - xtx_b[l]
             r = xty - xtxr_minus
             betahat = r / d
-            shat2 = sigma2 / d
+            shat2 = sigma2 / d_common if d_common else sigma2 / d
             if estimate_prior_variance:
                 V[l], lbf[l] = _optimise_prior_variance(betahat, shat2, log_prior, V[l] if it else 0.0)
             else:
@@ -173,15 +190,16 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
                 mu[l] = post_var * r / sigma2
                 mu2[l] = post_var + mu[l] * mu[l]
             else:
-                alpha[l] = np.exp(log_prior)
+                alpha[l] = 1.0 / p
                 mu[l] = 0.0
                 mu2[l] = 0.0
             kl[l] = (-lbf[l] + (alpha[l] * mu[l] * r).sum() / sigma2
                      - 0.5 * (alpha[l] * mu2[l] * d).sum() / sigma2)
-            xtxr = xtxr_minus + xtx_dot(alpha[l] * mu[l])
-        bbar = (alpha * mu).sum(axis=0)
-        erss = (yty - 2.0 * bbar @ xty + bbar @ xtxr
-                - sum((alpha[l] * mu[l]) @ xtx_dot(alpha[l] * mu[l]) for l in range(L))
+            xtx_b[l] = scale * (R @ (alpha[l] * mu[l]))
+            xtxr = xtxr_minus + xtx_b[l]
+        b = alpha * mu
+        bbar = b.sum(axis=0)
+        erss = (yty - 2.0 * bbar @ xty + bbar @ xtxr - np.einsum("lp,lp->", b, xtx_b)
                 + (alpha * mu2 * d).sum())
         elbo = -0.5 * n * np.log(2 * np.pi * sigma2) - erss / (2 * sigma2) - kl.sum()
         fit.elbo.append(float(elbo))

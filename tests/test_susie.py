@@ -85,3 +85,33 @@ def test_bad_inputs_raise():
 def test_cs_labels_join_sets_in_order():
     sets = [S.CredibleSet(0, np.array([0, 1]), 0.96, 0.9), S.CredibleSet(1, np.array([1]), 0.99, 1.0)]
     assert S.cs_labels(sets, 3) == ["CS1", "CS1;CS2", None]
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_prior_variance_search_matches_a_dense_scan(seed):
+    rng = np.random.default_rng(seed)
+    p = int(rng.integers(5, 120))
+    d = 5000.0
+    betahat = rng.standard_normal(p) * rng.choice([0.001, 0.01, 0.05]) + (rng.random(p) < 0.05) * 0.08
+    shat2 = 1.0 / d
+    log_prior = -np.log(p)
+    scan = np.arange(-30.0, 15.0, 0.001)
+    vals = S._lbf_model_grid(betahat ** 2 / shat2, shat2, log_prior, scan)
+    best = float(vals.max())
+    for previous in (0.0, 0.2, 1e-6):
+        v, f = S._optimise_prior_variance(betahat, shat2, log_prior, previous)
+        if best <= 0:
+            assert v == 0.0
+        else:
+            # The search refines to a log-scale step of 0.005.
+            assert f >= best - 1e-4
+            assert np.isclose(np.log(v), scan[int(vals.argmax())], atol=0.01)
+
+
+def test_prior_variance_of_one_variant_is_the_closed_form_optimum():
+    # One variant: the log Bayes factor peaks at V = shat2 * (z^2 - 1).
+    shat2, betahat = 1e-4, np.array([0.05])
+    v, f = S._optimise_prior_variance(betahat, shat2, 0.0)
+    expected = shat2 * (betahat[0] ** 2 / shat2 - 1.0)
+    assert np.isclose(v, expected, rtol=0.01)
+    assert f > 0
