@@ -97,4 +97,28 @@ def locus_regions(lead: DataFrame, half_width: int = V.WINDOW_HALF_WIDTH) -> Dat
         F.min("start").over(by_region).alias("region_start"),
         F.max("end").over(by_region).alias("region_end"),
         F.count(F.lit(1)).over(by_region).alias("traits"),
-        "region")
+        "region", (F.col("start") + half_width).alias("pos"))
+
+
+def region_batches(lead: DataFrame, half_width: int = V.WINDOW_HALF_WIDTH,
+                   max_traits: int = 25) -> DataFrame:
+    """Cut every merged region into batches of at most ``max_traits`` neighbouring traits.
+
+    Traits whose windows overlap share most of their correlation entries, so
+    a batch that stays inside one region reads each entry once for all of
+    its traits. A region holding many traits is split into consecutive runs
+    by lead position instead of becoming one unbounded group. Numbering uses
+    the distributed rank over (chr, pos, cpg) and each region's first rank,
+    so no step puts a whole region or chromosome into one task.
+
+    One row per trait: cpg, chr, pos, region_start, region_end and ``batch``,
+    a text id ``<chr>:<region_start>:<k>``.
+    """
+    regions = locus_regions(lead, half_width).select("cpg", "chr", "pos", "region_start", "region_end")
+    ranked = global_rank(regions, [F.col("chr"), F.col("pos"), F.col("cpg")])
+    first = ranked.groupBy("chr", "region_start").agg(F.min("rank").alias("_first"))
+    k = F.floor((F.col("rank") - F.col("_first")) / max_traits).cast("bigint")
+    return (ranked.join(first, ["chr", "region_start"])
+            .select("cpg", "chr", "pos", "region_start", "region_end",
+                    F.concat_ws(":", F.col("chr"), F.col("region_start").cast("string"), k.cast("string"))
+                     .alias("batch")))

@@ -57,6 +57,27 @@ def finemap_batched(spark: SparkSession, root: str) -> DataFrame:
         "group_id", "cpg", "row_kind", "idx", "pip", "post_mean_beta", "post_sd_beta", "cs_id", "status")
 
 
+def region_finemap(spark: SparkSession, root: str) -> DataFrame:
+    """Fine-mapping grouped by merged regions, cut into runs of at most 25 traits.
+
+    Traits whose windows overlap read their shared correlation entries once;
+    each row carries its region so results can be reviewed region by region.
+    """
+    from ..operators import finemap as FM
+    from ..operators import locus as L
+    t = Inputs(spark, root)
+    matched = t.matched_checkpoint
+    # One row per trait, used by the fit and by the join of region bounds:
+    # saved once so the regions are not recomputed from the raw rows twice.
+    batches = L.region_batches(t.lead, max_traits=25).checkpoint(eager=True)
+    fit = FM.fit_susie_batched(matched, t.ld, batches.select("cpg", "batch"), L=8)
+    regions = batches.select("cpg", "chr", "region_start", "region_end")
+    return (fit.filter("row_kind IN ('variant', 'status')")
+            .join(regions, "cpg", "left")
+            .select("group_id", "cpg", "chr", "region_start", "region_end", "row_kind", "idx", "pip",
+                    "post_mean_beta", "post_sd_beta", "cs_id", "status"))
+
+
 def finemap_status(spark: SparkSession, root: str) -> DataFrame:
     """Per harmonised trait: outcome of the eight-effect fit, iterations and convergence."""
     from ..operators import finemap as FM
