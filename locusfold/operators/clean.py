@@ -15,7 +15,7 @@ functions that would put all rows of a trait into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -82,16 +82,56 @@ def _rows_of_significant_traits(assoc: DataFrame, threshold: float) -> DataFrame
             .join(significant_trait_ids(assoc, threshold), "cpg", "left_semi"))
 
 
-def clean_associations(assoc: DataFrame, threshold: float = V.GENOME_WIDE_P) -> DataFrame:
-    """The cleaned association table (see the module docstring)."""
-    rows = with_parsed_snp(_rows_of_significant_traits(assoc, threshold))
-    keep = F.col("valid") & ~V.in_mhc("snp", "pos") & V.is_snp_kind("snp")
-    return (rows.filter(keep)
+def _kept_no_mhc():
+    return F.col("valid") & ~V.in_mhc("snp", "pos")
+
+
+def _kept_snp():
+    return _kept_no_mhc() & V.is_snp_kind("snp")
+
+
+def clean_rows(assoc: DataFrame, significant_ids: DataFrame) -> DataFrame:
+    """Cleaned rows of the traits in ``significant_ids`` (one ``cpg`` column).
+
+    The ids may come from a table written earlier (``trait_profile``), so a
+    job that already knows its significant traits scans the raw rows once.
+    """
+    rows = with_parsed_snp(assoc.filter(F.col("cpg").isNotNull())
+                           .join(significant_ids.select("cpg"), "cpg", "left_semi"))
+    return (rows.filter(_kept_snp())
             .withColumn("significant", F.lit(True))
             .withColumn("Z", V.z_score("beta_a1", "se"))
             .select(*schemas.CLEAN_COLUMNS))
 
 
+def clean_associations(assoc: DataFrame, threshold: float = V.GENOME_WIDE_P) -> DataFrame:
+    """The cleaned association table (see the module docstring)."""
+    return clean_rows(assoc, significant_trait_ids(assoc, threshold))
+
+
+def trait_profile(assoc: DataFrame, threshold: float = V.GENOME_WIDE_P) -> DataFrame:
+    """One row per trait id (null ids form one group): what cleaning does to it.
+
+    Columns: rows, significant (never for the null id), min_pval (null and
+    NaN skipped), no_mhc_rows (well-formed and outside the MHC) and
+    snp_rows (also ':SNP'). One grouped pass with map-side partial
+    aggregation, so a trait holding a large share of the rows is combined in
+    every task before the shuffle. The cleaning job writes it once and takes
+    the significant ids, the cleaning report and the request checks from it.
+    """
+    def count_if(c):
+        return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
+
+    return (with_parsed_snp(assoc).groupBy("cpg")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 (F.col("cpg").isNotNull()
+                  & F.coalesce(F.bool_or(V.is_significant_row("pval", threshold)), F.lit(False)))
+                  .alias("significant"),
+                 F.min(F.when(V.valid_pval("pval"), F.col("pval"))).alias("min_pval"),
+                 count_if(_kept_no_mhc()).alias("no_mhc_rows"),
+                 count_if(_kept_snp()).alias("snp_rows")))
+
+
 def mhc_excluded(assoc: DataFrame, threshold: float = V.GENOME_WIDE_P) -> DataFrame:
     """Rows of significant traits dropped as lying in the MHC region."""
     rows = with_parsed_snp(_rows_of_significant_traits(assoc, threshold))
@@ -104,29 +144,29 @@ def clean_report(assoc: DataFrame, threshold: float = V.GENOME_WIDE_P) -> DataFr
     Steps: raw (all rows), significant (rows of significant traits),
     no_mhc (also well-formed and outside the MHC), snps_only (also ':SNP').
     """
-    sig = significant_trait_ids(assoc, threshold).withColumn("_sig", F.lit(True))
-    flagged = (with_parsed_snp(assoc.join(sig, "cpg", "left"))
-               .withColumns({
-                   "_s": F.coalesce(F.col("_sig"), F.lit(False)),
-               })
-               .withColumn("_m", F.col("_s") & F.col("valid") & ~V.in_mhc("snp", "pos"))
-               .withColumn("_k", F.col("_m") & V.is_snp_kind("snp")))
+    return clean_report_from_profile(trait_profile(assoc, threshold))
 
-    def count_if(flag):
-        return F.sum(F.when(F.col(flag), 1).otherwise(0)).cast("bigint")
+
+def clean_report_from_profile(profile: DataFrame) -> DataFrame:
+    """The cleaning report from a ``trait_profile`` table (one row per trait)."""
+    sig = F.col("significant")
+
+    def rows_if(flag, col):
+        return F.sum(F.when(flag, F.col(col))).cast("bigint")
 
     def traits_if(flag):
-        return F.count_distinct(F.when(F.col(flag), F.col("cpg")))
+        return F.sum(F.when(flag, 1).otherwise(0)).cast("bigint")
+
+    totals = profile.agg(
+        F.sum("rows").cast("bigint").alias("raw_rows"), F.count("cpg").alias("raw_traits"),
+        rows_if(sig, "rows").alias("s_rows"), traits_if(sig).alias("s_traits"),
+        rows_if(sig, "no_mhc_rows").alias("m_rows"), traits_if(sig & (F.col("no_mhc_rows") > 0)).alias("m_traits"),
+        rows_if(sig, "snp_rows").alias("k_rows"), traits_if(sig & (F.col("snp_rows") > 0)).alias("k_traits"))
 
-    totals = flagged.agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.count_distinct("cpg").alias("raw_traits"),
-        count_if("_s").alias("s_rows"), traits_if("_s").alias("s_traits"),
-        count_if("_m").alias("m_rows"), traits_if("_m").alias("m_traits"),
-        count_if("_k").alias("k_rows"), traits_if("_k").alias("k_traits"))
     def step(name, rows, traits):
         return F.struct(F.lit(name).alias("step"),
                         F.coalesce(F.col(rows), F.lit(0)).cast("bigint").alias("rows"),
-                        F.col(traits).cast("bigint").alias("traits"))
+                        F.coalesce(F.col(traits), F.lit(0)).cast("bigint").alias("traits"))
 
     steps = F.array(step("raw", "raw_rows", "raw_traits"),
                     step("significant", "s_rows", "s_traits"),
@@ -157,7 +197,7 @@ def hub_traits(assoc: DataFrame, top: int = 20, threshold: float = V.GENOME_WIDE
                 F.sum(F.when(V.is_significant_row("pval", threshold), 1).otherwise(0))
                  .cast("bigint").alias("significant_rows")))
     top_rows = per.orderBy(F.col("rows").desc(), F.col("cpg")).limit(top)
-    from pyspark.sql import Window
+    # Numbering the ``top`` rows left after the limit: a window over them alone.
     w = Window.orderBy(F.col("rows").desc(), F.col("cpg"))
     return top_rows.select(F.row_number().over(w).alias("rank"), "cpg", "rows", "chromosomes",
                            "significant_rows")

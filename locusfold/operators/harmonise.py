@@ -202,12 +202,15 @@ def duplicate_idx(matched: DataFrame) -> DataFrame:
             .filter(F.col("rows") >= 2))
 
 
-def prep_status(requested: DataFrame, assoc: DataFrame, lead: DataFrame, matched: DataFrame,
-                threshold: float = V.GENOME_WIDE_P) -> DataFrame:
+def prep_status(requested: DataFrame, significance: DataFrame, lead: DataFrame,
+                matched: DataFrame) -> DataFrame:
     """Per requested id, the first that applies of NO_DATA, NOT_SIGNIFICANT,
-    NO_WINDOW, NO_MATCH, DUPLICATE_IDX, else READY."""
-    from .clean import significance_by_trait
-    sig = significance_by_trait(assoc, threshold).select("cpg", F.col("significant").alias("_sig"))
+    NO_WINDOW, NO_MATCH, DUPLICATE_IDX, else READY.
+
+    ``significance`` has one row per trait with rows (cpg, significant), as
+    made by ``clean.significance_by_trait`` or ``clean.trait_profile``.
+    """
+    sig = significance.filter(F.col("cpg").isNotNull()).select("cpg", F.col("significant").alias("_sig"))
     has_lead = lead.select("cpg").distinct().withColumn("_lead", F.lit(True))
     has_match = matched.select("cpg").distinct().withColumn("_match", F.lit(True))
     dup = duplicate_idx(matched).select("cpg").distinct().withColumn("_dup", F.lit(True))

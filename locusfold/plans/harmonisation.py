@@ -153,7 +153,7 @@ FROM matched GROUP BY cpg, idx HAVING count(*) >= 2"""
 def prep_status(spark: SparkSession, root: str) -> DataFrame:
     """Per requested trait: ready for fine-mapping, or why not."""
     t = Inputs(spark, root)
-    return H.prep_status(t.requested_ids, t.assoc, t.lead, t.matched)
+    return H.prep_status(t.requested_ids, t.significance, t.lead, t.matched)
 
 
 PREP_STATUS_SQL = "WITH " + MATCHED_CTE + "," + REQUESTED_CTE + r""",

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..functions import variants as V
 from ..operators import clean as C
 from ..operators import harmonise as H
@@ -23,11 +24,19 @@ from ..sources import tables as S
 
 
 class Inputs:
-    """Lazy views of the tables under ``root`` and of the main derived tables."""
+    """Lazy views of the tables under ``root`` and of the main derived tables.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``clean_path`` and ``profile_path`` name a cleaned table and a trait
+    profile written earlier (by ``jobs.clean_job``); when given, the derived
+    tables start from them instead of from the raw association rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, clean_path: str | None = None,
+                 profile_path: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.clean_path = clean_path
+        self.profile_path = profile_path
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -74,8 +83,17 @@ class Inputs:
 
     @cached_property
     def clean(self) -> DataFrame:
+        if self.clean_path:
+            return self.spark.read.parquet(self.clean_path).select(*schemas.CLEAN_COLUMNS)
         return C.clean_associations(self.assoc)
 
+    @cached_property
+    def significance(self) -> DataFrame:
+        """Per trait id: significant (any raw row below the genome-wide threshold)."""
+        if self.profile_path:
+            return self.spark.read.parquet(self.profile_path).select("cpg", "significant")
+        return C.significance_by_trait(self.assoc).select("cpg", "significant")
+
     @cached_property
     def lead(self) -> DataFrame:
         return L.lead_snp(self.clean)

@@ -26,19 +26,28 @@ from .inputs import Inputs
 
 
 def clean_job(spark: SparkSession, assoc_path: str, out_dir: str, fmt: str = "parquet") -> dict:
-    """Clean raw associations; write ``clean``, ``quarantine`` and ``clean_report``.
+    """Clean raw associations; write ``trait_profile``, ``clean``, ``quarantine`` and ``clean_report``.
+
+    The raw rows are scanned three times: once for the per-trait profile
+    (significance and rows kept by each step), once for the cleaned rows of
+    the significant traits named by the written profile, and once for the
+    quarantine. The report is an aggregate of the profile.
 
     Returns the paths and the report rows (step, rows, traits) plus the
     share of significant traits among all traits.
     """
     assoc = S.read_associations(spark, assoc_path, fmt=fmt)
+    sinks.write_table(C.trait_profile(assoc), f"{out_dir}/trait_profile")
+    profile = spark.read.parquet(f"{out_dir}/trait_profile")
+    significant = profile.filter(F.col("significant")).select("cpg")
+    sinks.write_table(C.clean_rows(assoc, significant), f"{out_dir}/clean")
     sinks.write_table(C.quarantine_malformed(assoc), f"{out_dir}/quarantine")
-    sinks.write_table(C.clean_associations(assoc), f"{out_dir}/clean")
-    sinks.write_table(C.clean_report(assoc), f"{out_dir}/clean_report")
+    sinks.write_table(C.clean_report_from_profile(profile), f"{out_dir}/clean_report")
     report = spark.read.parquet(f"{out_dir}/clean_report")
     by_step = {r["step"]: r for r in report.collect()}
     share = (by_step["significant"]["traits"] / by_step["raw"]["traits"]) if by_step["raw"]["traits"] else 0.0
     return {"clean": f"{out_dir}/clean", "quarantine": f"{out_dir}/quarantine",
+            "profile": f"{out_dir}/trait_profile",
             "report": [r.asDict() for r in by_step.values()], "significant_share": share}
 
 
@@ -76,7 +85,7 @@ def prepare_loci_job(inputs: Inputs, out_dir: str, af_source: str = "study") ->
     loci = inputs.spark.read.parquet(f"{out_dir}/loci").drop("trait_bucket")
     sinks.write_table(H.match_report(inputs.window, inputs.panel), f"{out_dir}/match_report")
     requested = inputs.clean.select("cpg").distinct()
-    sinks.write_table(H.prep_status(requested, inputs.assoc, inputs.lead, loci), f"{out_dir}/prep_status")
+    sinks.write_table(H.prep_status(requested, inputs.significance, inputs.lead, loci), f"{out_dir}/prep_status")
     return {"loci": f"{out_dir}/loci", "match_report": f"{out_dir}/match_report",
             "prep_status": f"{out_dir}/prep_status"}
 
@@ -112,8 +121,10 @@ def run_pipeline(spark: SparkSession, root: str, out_dir: str | None = None, bat
                  **model) -> dict:
     """Clean, prepare loci and fine-map the tables under ``root`` into ``out_dir``."""
     out_dir = out_dir or work_path(spark, "pipeline")
-    t = Inputs(spark, root)
-    paths = clean_job(spark, t.path("assoc_raw"), f"{out_dir}/clean")
+    raw = Inputs(spark, root)
+    paths = clean_job(spark, raw.path("assoc_raw"), f"{out_dir}/clean")
+    # Later steps start from the written cleaned table and profile, not the raw rows.
+    t = Inputs(spark, root, clean_path=paths["clean"], profile_path=paths["profile"])
     prep = prepare_loci_job(t, f"{out_dir}/prepare")
     loci = spark.read.parquet(prep["loci"]).drop("trait_bucket")
     batches = L.genomic_batches(t.lead, 25) if batched else None

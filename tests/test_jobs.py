@@ -77,3 +77,20 @@ def test_result_csv_folder_reader(spark):
     df.coalesce(1).write.option("header", "true").csv(f"{folder}/cg1_susie.csv")
     got = S.read_result_csv_folder(spark, f"{folder}/cg1_susie.csv", pattern="*.csv").collect()
     assert len(got) == 1 and got[0].pip == 0.5 and got[0].file_name.endswith(".csv")
+
+
+def _rows(df):
+    return sorted(tuple(repr(v) for v in r) for r in df.collect())
+
+
+def test_clean_job_tables_equal_the_queries_from_raw_rows(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    out = tempfile.mkdtemp(prefix="run-")
+    res = jobs.clean_job(spark, os.path.join(root, "assoc_raw.parquet"), out)
+    raw = Inputs(spark, root)
+    written = Inputs(spark, root, clean_path=res["clean"], profile_path=res["profile"])
+    assert _rows(written.clean) == _rows(raw.clean)
+    assert _rows(written.significance.filter("cpg IS NOT NULL")) == _rows(raw.significance)
+    profile = spark.read.parquet(res["profile"])
+    assert profile.count() == profile.select("cpg").distinct().count()
+    assert _rows(written.matched) == _rows(raw.matched)
