@@ -19,12 +19,19 @@ from .ranking import global_rank
 def lead_snp(clean: DataFrame) -> DataFrame:
     """One row per trait with a valid p-value: cpg, snp, chr, pos, pval, Z.
 
-    A grouped ``min`` over a struct ordered by the tie-break keys, so it is
-    computed with partial aggregation and a heavy trait never sits in one task.
+    Two grouped steps, both with map-side partial aggregation so a heavy
+    trait never sits in one task: a hash aggregate finds each trait's least
+    p-value (a plain double, no sort), the rows at that p-value are kept by
+    an equi-join, and the tie-break (position, id, effect) is a ``min`` over
+    a struct of those few candidate rows only. A ``min`` over the struct of
+    every row would run as a sort-based aggregate over the whole table.
     """
+    valid = clean.filter(V.valid_pval("pval"))
+    least = valid.groupBy("cpg").agg(F.min("pval").alias("_least"))
+    candidates = valid.join(least, (valid["cpg"] == least["cpg"]) & (valid["pval"] == least["_least"]),
+                            "left_semi")
     best = F.min(F.struct("pval", "pos", "snp", "beta_a1", "se", "chr", "Z")).alias("lead")
-    return (clean.filter(V.valid_pval("pval"))
-            .groupBy("cpg").agg(best)
+    return (candidates.groupBy("cpg").agg(best)
             .select("cpg", "lead.snp", "lead.chr", "lead.pos", "lead.pval", "lead.Z"))
 
 
