@@ -119,22 +119,28 @@ def classify_variants(study: DataFrame, panel: DataFrame) -> DataFrame:
 
 
 def match_report(window: DataFrame, panel: DataFrame) -> DataFrame:
-    """Per trait: window rows, forward, flipped-only and unmatched rows, matched pairs."""
-    cls = classify_variants(window, panel)
-    rows = window.select("cpg", *_VARIANT_KEY).join(cls, _VARIANT_KEY, "left")
+    """Per trait: window rows, forward, flipped-only and unmatched rows, matched pairs.
+
+    The window rows are read once: they are first counted per (trait,
+    variant), the distinct variants of those counts are classified against
+    the panel, and the per-trait totals weight each class by the counts.
+    """
+    per_variant = window.groupBy("cpg", *_VARIANT_KEY).agg(F.count(F.lit(1)).alias("_m"))
+    cls = classify_variants(per_variant, panel)
+    rows = per_variant.join(cls, _VARIANT_KEY, "left")
     fwd = F.col("forward_rows") > 0
     flp = ~fwd & (F.col("flipped_rows") > 0)
 
-    def count_if(c):
-        return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
+    def rows_if(c):
+        return F.sum(F.when(c, F.col("_m")).otherwise(0)).cast("bigint")
 
+    matched = F.when(fwd, F.col("forward_rows")).when(flp, F.col("flipped_rows")).otherwise(0)
     return (rows.groupBy("cpg")
-            .agg(F.count(F.lit(1)).alias("window_rows"),
-                 count_if(fwd).alias("forward"),
-                 count_if(flp).alias("flipped"),
-                 count_if(~fwd & ~flp).alias("unmatched"),
-                 F.sum(F.when(fwd, F.col("forward_rows")).when(flp, F.col("flipped_rows")).otherwise(0))
-                  .cast("bigint").alias("matched_rows")))
+            .agg(F.sum("_m").cast("bigint").alias("window_rows"),
+                 rows_if(fwd).alias("forward"),
+                 rows_if(flp).alias("flipped"),
+                 rows_if(~fwd & ~flp).alias("unmatched"),
+                 F.sum(matched * F.col("_m")).cast("bigint").alias("matched_rows")))
 
 
 def match_rate_by_chr(clean: DataFrame, panel: DataFrame) -> DataFrame:
@@ -212,15 +218,17 @@ def prep_status(requested: DataFrame, significance: DataFrame, lead: DataFrame,
     """
     sig = significance.filter(F.col("cpg").isNotNull()).select("cpg", F.col("significant").alias("_sig"))
     has_lead = lead.select("cpg").distinct().withColumn("_lead", F.lit(True))
-    has_match = matched.select("cpg").distinct().withColumn("_match", F.lit(True))
-    dup = duplicate_idx(matched).select("cpg").distinct().withColumn("_dup", F.lit(True))
+    # One pass over the matched rows gives both facts: the trait has a match,
+    # and whether some panel index is reached twice.
+    per_trait = (matched.groupBy("cpg", "idx").agg(F.count(F.lit(1)).alias("_n"))
+                 .groupBy("cpg").agg((F.max("_n") > 1).alias("_dup")))
     j = (requested.join(sig, "cpg", "left").join(has_lead, "cpg", "left")
-         .join(has_match, "cpg", "left").join(dup, "cpg", "left"))
+         .join(per_trait, "cpg", "left"))
     status = (F.when(F.col("_sig").isNull(), "NO_DATA")
                .when(~F.col("_sig"), "NOT_SIGNIFICANT")
                .when(F.col("_lead").isNull(), "NO_WINDOW")
-               .when(F.col("_match").isNull(), "NO_MATCH")
-               .when(F.col("_dup").isNotNull(), "DUPLICATE_IDX")
+               .when(F.col("_dup").isNull(), "NO_MATCH")
+               .when(F.col("_dup"), "DUPLICATE_IDX")
                .otherwise("READY"))
     return j.select("cpg", status.alias("status"))
 
