@@ -210,15 +210,15 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
     return fit
 
 
-def check_inputs(z: np.ndarray, R: np.ndarray, n) -> None:
-    """Raise ValueError for a locus the model cannot take."""
+def check_inputs(z: np.ndarray, R: np.ndarray | None, n) -> None:
+    """Raise ValueError for a locus the model cannot take (``R=None``: skip the matrix check)."""
     if len(z) == 0:
         raise ValueError("empty locus")
     if not np.all(np.isfinite(z)):
         raise ValueError("non-finite z-score")
     if not (n is not None and np.isfinite(n) and n > 2):
         raise ValueError("sample size must exceed 2")
-    if np.any(np.diag(R) <= 0):
+    if R is not None and np.any(np.diag(R) <= 0):
         raise ValueError("correlation matrix has a non-positive diagonal")
 
 

@@ -68,3 +68,42 @@ def test_status_query_reports_every_harmonised_trait(spark, data_dir):
     traits = {r.cpg for r in t.matched.select("cpg").distinct().collect()}
     assert {r.cpg for r in st} == traits and len(st) == len(traits)
     assert all(r.status in ("SUCCESS", "DUPLICATE_IDX", "NO_LD") or r.status.startswith("FAILED") for r in st)
+
+
+def _trait(cpg, p, seed, n=4000.0, z_scale=1.0):
+    rng = np.random.default_rng(seed)
+    idx = np.arange(100 * seed, 100 * seed + p, dtype=np.int64)
+    pos = np.sort(rng.uniform(0, 1, p))
+    R = np.exp(-np.abs(pos[:, None] - pos[None, :]) * 15)
+    iu, ju = np.triu_indices(p)
+    z = z_scale * (np.linalg.cholesky(R + 1e-9 * np.eye(p)) @ rng.standard_normal(p))
+    z[p // 2] += 7.0
+    return (cpg, idx, z, n, idx[iu], idx[ju], R[iu, ju])
+
+
+def test_group_fit_gives_each_trait_the_rows_of_a_lone_fit():
+    # Made-up traits covering every path: no LD, no sample size, a non-finite z,
+    # fewer variants than effects, and ordinary loci of different sizes.
+    params = FM._params(8, 0.2, True, 1e-3, 100, 0.95, 0.5)
+    traits = [_trait("a", 30, 1), _trait("b", 12, 2), _trait("c", 5, 3), _trait("d", 60, 4), _trait("e", 30, 5)]
+    no_ld = _trait("f", 10, 6)
+    traits.append(no_ld[:4] + (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)))
+    traits.append(_trait("g", 10, 7)[:3] + (None,) + _trait("g", 10, 7)[4:])
+    bad = _trait("h", 10, 8)
+    bad[2][3] = np.inf
+    traits.append(bad)
+    got = FM.fit_traits("grp", traits, params)
+    for t in traits:
+        want = FM.fit_trait("grp", *t, params)
+        mine = [r for r in got if r["cpg"] == t[0]]
+        assert len(mine) == len(want)
+        for a, b in zip(sorted(mine, key=lambda r: (r["row_kind"], r["idx"] or 0, r["effect"] or 0)),
+                        sorted(want, key=lambda r: (r["row_kind"], r["idx"] or 0, r["effect"] or 0))):
+            for k, v in b.items():
+                if isinstance(v, float):
+                    assert np.isclose(a[k], v, rtol=1e-7, atol=1e-9), (t[0], k)
+                else:
+                    assert a[k] == v, (t[0], k)
+    status = {r["cpg"]: r["status"] for r in got if r["row_kind"] == "status"}
+    assert status["f"] == "NO_LD" and status["g"] == "FAILED: no sample size"
+    assert status["h"].startswith("FAILED: ValueError") and status["a"] == "SUCCESS"
