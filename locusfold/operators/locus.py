@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import variants as V
+from ..session import checkpoint_root
 from .ranking import global_rank
 
 
@@ -85,26 +86,58 @@ def genomic_batches(lead: DataFrame, batch_size: int = 25) -> DataFrame:
                          F.floor((F.col("rank") - 1) / batch_size).cast("bigint").alias("batch"))
 
 
-def locus_regions(lead: DataFrame, half_width: int = V.WINDOW_HALF_WIDTH) -> DataFrame:
+def locus_regions(lead: DataFrame, half_width: int = V.WINDOW_HALF_WIDTH,
+                  partitions: int | None = None) -> DataFrame:
     """Merge overlapping or touching trait windows into regions per chromosome.
 
     Gaps and islands: along each chromosome, a window starts a new region when
-    its start lies beyond every earlier window's end. One row per trait with
-    the region's bounds and trait count.
+    its start lies beyond every earlier window's end. All windows have the
+    same width, so that is the case when the lead lies more than two
+    half-widths after the previous lead of the chromosome. One row per trait
+    with the region's bounds and trait count, the region number and ``pos``.
+
+    Distributed like ``ranking.global_rank``: leads are range-partitioned on
+    (chr, pos, cpg); windows run inside each range partition only, and one
+    summary row per partition carries the previous partition's last lead and
+    the count of region starts before it, so no step gathers a chromosome.
     """
-    iv = lead.select("cpg", "chr", (F.col("pos") - half_width).alias("start"),
-                     (F.col("pos") + half_width).alias("end"))
-    order = Window.partitionBy("chr").orderBy("start", "end", "cpg")
-    prev_end = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    breaks = iv.withColumn("_new", F.when(prev_end.isNull() | (F.col("start") > prev_end), 1).otherwise(0))
-    regions = breaks.withColumn("region", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    by_region = Window.partitionBy("chr", "region")
-    return regions.select(
-        "cpg", "chr",
-        F.min("start").over(by_region).alias("region_start"),
-        F.max("end").over(by_region).alias("region_end"),
-        F.count(F.lit(1)).over(by_region).alias("traits"),
-        "region", (F.col("start") + half_width).alias("pos"))
+    spark = lead.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("chr"), F.col("pos"), F.col("cpg")]
+    # Saved once (reliable checkpoint): range boundaries are sampled per
+    # shuffle, and the rows and the per-partition summaries below must see
+    # the same partition of every lead.
+    checkpoint_root(spark)
+    part = (lead.select("cpg", "chr", "pos")
+            .repartitionByRange(max(n, 1), *order)
+            .withColumn("_part", F.spark_partition_id())
+            .checkpoint(eager=True))
+    inside = Window.partitionBy("_part").orderBy(*order)
+    local = part.withColumns({"_pchr": F.lag("chr").over(inside), "_ppos": F.lag("pos").over(inside)})
+    # Per partition: its last lead and its size; then, for each partition, the
+    # last lead of all partitions before it (the range order makes that the
+    # greatest) and the number of leads before it.
+    summary = part.groupBy("_part").agg(F.max(F.struct(*order)).alias("_last"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select("_part", F.max("_last").over(before).alias("_prev"))
+    joined = local.join(F.broadcast(carry), "_part")
+    prev_chr = F.coalesce(F.col("_pchr"), F.col("_prev.chr"))
+    prev_pos = F.coalesce(F.col("_ppos"), F.col("_prev.pos"))
+    starts = joined.withColumn(
+        "_new", F.when(prev_chr.isNull() | (prev_chr != F.col("chr"))
+                       | (F.col("pos") - prev_pos > 2 * half_width), 1).otherwise(0))
+    # Region number: region starts up to and including the row, in global order.
+    counts = starts.groupBy("_part").agg(F.sum("_new").alias("_starts"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_starts").over(before), F.lit(0)).alias("_off"))
+    numbered = (starts.join(F.broadcast(offsets), "_part")
+                .withColumn("region", F.col("_off") + F.sum("_new").over(
+                    inside.rowsBetween(Window.unboundedPreceding, 0))))
+    bounds = numbered.groupBy("region").agg(
+        (F.min("pos") - half_width).alias("region_start"),
+        (F.max("pos") + half_width).alias("region_end"),
+        F.count(F.lit(1)).alias("traits"))
+    return numbered.join(bounds, "region").select("cpg", "chr", "region_start", "region_end", "traits",
+                                                   "region", "pos")
 
 
 def region_batches(lead: DataFrame, half_width: int = V.WINDOW_HALF_WIDTH,
