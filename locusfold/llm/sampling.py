@@ -19,37 +19,34 @@ from pyspark.sql import functions as F
 from .tables import column
 
 SAMPLES = 64
-DRAWS_BITS = 16
+STEP_BITS = 12
+LOG_BITS = 16
 SPACE = " \t\n\x0b\f\r"
 
 
-def gamma_draws(spark: SparkSession) -> tuple[Column, Column]:
-    """2**16 draws from the gamma distribution of shape 2 as an array, and their logarithms; the same in every run.
+def gamma_draws(spark: SparkSession, bits: int, value: Column) -> Column:
+    """An array of ``value`` of 2**bits draws (column draw) from the gamma distribution of shape 2, the same in every run.
 
-    Each is minus the logarithm of a product of two uniforms, one of them
+    A draw is minus the logarithm of a product of two uniforms, one of them
     stratified over the draws.
     """
-    n = 1 << DRAWS_BITS
+    n = 1 << bits
     first = (F.col("id") + 0.5) / n
     second = (F.pmod(F.xxhash64("id"), F.lit(1 << 40)) + 0.5) / (1 << 40)
     rows = spark.range(n).select("id", (-F.log(first * second)).alias("draw"))
-
-    def listed(value: Column) -> Column:
-        pairs = F.sort_array(F.collect_list(F.struct("id", value.alias("value"))))
-        return rows.agg(F.transform(pairs, lambda r: r["value"])).scalar()
-
-    return listed(F.col("draw")), listed(F.log("draw"))
+    pairs = F.sort_array(F.collect_list(F.struct("id", value.alias("value"))))
+    return rows.agg(F.transform(pairs, lambda r: r["value"])).scalar()
 
 
 def _sample(number: int) -> Column:
     """The least value over a text's words, with the sampled word and level in the low 32 bits."""
     h = F.xxhash64("term", F.lit(number))
-    mask = (1 << DRAWS_BITS) - 1
-    r = F.get("gammas", h.bitwiseAND(mask).cast("int"))
-    log_c = F.get("logs", F.shiftrightunsigned(h, DRAWS_BITS).bitwiseAND(mask).cast("int"))
-    offset = F.shiftrightunsigned(h, 2 * DRAWS_BITS) / F.lit(float(1 << 32))
-    level = F.floor(F.col("log_weight") / r + offset)
-    value = log_c - r * (level - offset) - r
+    r = F.get("steps", h.bitwiseAND((1 << STEP_BITS) - 1).cast("int"))
+    log_c = F.get("logs", F.shiftrightunsigned(h, 64 - LOG_BITS).cast("int"))
+    offset = F.shiftrightunsigned(h, STEP_BITS).bitwiseAND((1 << 32) - 1) / F.lit(float(1 << 32))
+    # A word that occurs once has weight 1 and so level 0.
+    level = F.when(F.col("log_weight") == 0, F.lit(0).cast("bigint")).otherwise(F.floor(F.col("log_weight") / r + offset))
+    value = log_c - r * (level - offset + 1)
     word = h.bitwiseXOR(F.shiftleft(level, 7)).bitwiseAND((1 << 32) - 1)
     return F.min(F.shiftleft(((value + 64) * (1 << 23)).cast("bigint"), 32).bitwiseOR(word))
 
@@ -72,8 +69,8 @@ def fingerprints(texts: DataFrame, id_cols: list[str], text_col: str = "text", s
         *ids, "row", F.explode(F.split("text", "[ \\t-\\r]+")).alias("word"))
     terms = words.select(*ids, "row", F.xxhash64("word").alias("term")).groupBy(*ids, "row", "term").agg(
         F.log(F.count("*").cast("double")).alias("log_weight"))
-    gammas, logs = gamma_draws(texts.sparkSession)
-    terms = terms.withColumns({"gammas": gammas, "logs": logs})
+    terms = terms.withColumns({"steps": gamma_draws(texts.sparkSession, STEP_BITS, F.col("draw")),
+                               "logs": gamma_draws(texts.sparkSession, LOG_BITS, F.log("draw"))})
     taken = terms.groupBy(*ids, "row").agg(*[_sample(i).alias(f"s{i}") for i in range(samples)])
     digits = [F.substring(F.hex(F.col(f"s{i}")), -8, 8) for i in range(samples)]
     return taken.select(*[F.col(f"id{i}").alias(c) for i, c in enumerate(id_cols)], F.concat(*digits).alias("fingerprint"))
