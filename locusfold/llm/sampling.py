@@ -53,7 +53,7 @@ def _sample(number: int) -> Column:
 
 def fingerprints(texts: DataFrame, id_cols: list[str], text_col: str = "text", samples: int = SAMPLES,
                  dealt: bool = False) -> DataFrame:
-    """The id columns and ``fingerprint`` of every row: 8 hex digits per sample.
+    """The id columns and ``fingerprint`` of every row: 4 hex digits per sample.
 
     Words are what ASCII white space parts, in lower case; a null text counts as
     empty, and an empty text has the empty word. Equal texts have equal
@@ -72,11 +72,11 @@ def fingerprints(texts: DataFrame, id_cols: list[str], text_col: str = "text", s
     terms = terms.withColumns({"steps": gamma_draws(texts.sparkSession, STEP_BITS, F.col("draw")),
                                "logs": gamma_draws(texts.sparkSession, LOG_BITS, F.log("draw"))})
     taken = terms.groupBy(*ids, "row").agg(*[_sample(i).alias(f"s{i}") for i in range(samples)])
-    digits = [F.substring(F.hex(F.col(f"s{i}")), -8, 8) for i in range(samples)]
+    digits = [F.substring(F.hex(F.col(f"s{i}")), -4, 4) for i in range(samples)]
     return taken.select(*[F.col(f"id{i}").alias(c) for i, c in enumerate(id_cols)], F.concat(*digits).alias("fingerprint"))
 
 
 def likeness(one: Column, other: Column, samples: int = SAMPLES) -> Column:
     """The share of samples that two fingerprints have in common, from 0 to 1."""
-    same = [(F.substring(one, 8 * i + 1, 8) == F.substring(other, 8 * i + 1, 8)).cast("int") for i in range(samples)]
+    same = [(F.substring(one, 4 * i + 1, 4) == F.substring(other, 4 * i + 1, 4)).cast("int") for i in range(samples)]
     return sum(same[1:], same[0]) / F.lit(float(samples))
