@@ -61,9 +61,9 @@ def _time(share: Column, knots: Column) -> Column:
     total = F.aggregate(doubled, F.lit(0.0), lambda a, x: a + x)
     # The part where the integral passes the wanted area: (its number, what of the area lies in it).
     start = F.struct(F.lit(1).alias("part"), (share * total).alias("left"))
-    found = F.aggregate(doubled, start, lambda a, x: F.when(
-        (a["left"] > x) & (a["part"] < parts), F.struct((a["part"] + 1).alias("part"), (a["left"] - x).alias("left"))).otherwise(
-        F.struct(a["part"].alias("part"), a["left"].alias("left"))))
+    found = F.aggregate(F.sequence(F.lit(1), parts), start, lambda a, i: F.when(
+        (a["part"] == i) & (i < parts) & (a["left"] > F.element_at(doubled, i)),
+        F.struct((i + 1).alias("part"), (a["left"] - F.element_at(doubled, i)).alias("left"))).otherwise(a))
     first, last = F.element_at(knots, found["part"]), F.element_at(knots, found["part"] + 1)
     root = first + F.sqrt(F.greatest(first * first + (last - first) * found["left"], F.lit(0.0)))
     inside = F.when(root > 0, found["left"] / root).otherwise(F.lit(0.0))

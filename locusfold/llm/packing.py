@@ -4,7 +4,8 @@ Every input partition is packed where it is read: its pieces go, longest first,
 into the fullest sequence that still has room. Full and nearly full sequences
 are final. The underfull ones become the items of the next round, in which fewer
 tasks each pack the leftovers of several earlier ones, until one task is left or
-a round saves no sequence. Only leftovers ever move between tasks, and a task
+a round saves no sequence. A task opens its leftovers and packs their pieces
+anew where that takes fewer sequences. Only leftovers ever move between tasks, and a task
 never gets more than ``ITEMS_PER_TASK`` of them.
 """
 
@@ -115,8 +116,12 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if batches:
-            sizes = [size for batch in batches for size in batch.column(0).to_pylist()]
-            yield _packed(sizes, pa.concat_arrays([batch.column(1) for batch in batches]), capacity)
+            own = pa.concat_arrays([batch.column(1) for batch in batches])
+            merged = _packed([size for batch in batches for size in batch.column(0).to_pylist()], own, capacity)
+            pieces = own.flatten()
+            single = pa.ListArray.from_arrays(pa.array(range(len(pieces) + 1), pa.int32()), pieces)
+            opened = _packed(pieces.field("length").to_pylist(), single, capacity)
+            yield min(merged, opened, key=len)
 
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     bins = saved(texts.mapInArrow(first, schema).withColumn("task", F.spark_partition_id()), "packed")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from .tables import column, from_texts
 
 BEGINNINGS = (4, 5, 6)
-LEAST_DOCUMENTS = 5
+LEAST_DOCUMENTS = 3
 LEAST_Z = 5.0
 FEATURES = 200
 WORDS_KEPT = 500_000
