@@ -18,7 +18,7 @@ MIX_WEIGHTS = [5.0, 2.0, 1.0]
 # Sources of large weight fade and those of small weight grow over training.
 MIX_SCHEDULES = {5.0: [1.25, 1.0, 0.75], 1.0: [0.5, 1.0, 1.5]}
 CATEGORIES = ["low_quality", "toxic"]
-TOXIC_FROM = 0.3
+TOXIC_FROM = 0.5
 HELD_OUT = 2
 
 

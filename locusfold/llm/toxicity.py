@@ -33,9 +33,9 @@ WORD = re.compile(r"[^\W\d_]+")
 
 
 def features_of(word: str) -> list[int]:
-    """The word and its beginnings, as 32-bit hashes."""
+    """The word and its beginnings, as signed 32-bit hashes."""
     own = [f"{word[:n]}*" for n in BEGINNINGS if len(word) >= n]
-    return [zlib.crc32(name.encode()) for name in (word, *own)]
+    return [zlib.crc32(name.encode()) - (1 << 31) for name in (word, *own)]
 
 
 def read_text(text: str | None) -> tuple[set[str], list[float]]:
@@ -126,7 +126,7 @@ class Chain:
         return np.column_stack(found)
 
 
-def train(docs: DataFrame, labels: DataFrame, categories: list[str], per_class: int = 5_000, folds: int = 5,
+def train(docs: DataFrame, labels: DataFrame, categories: list[str], per_class: int = 2_500, folds: int = 5,
           id_col: str = "doc_id", text_col: str = "text") -> Chain:
     """Fit the chain on documents with labels (the id and a 0/1 column per category).
 
@@ -149,20 +149,21 @@ def train(docs: DataFrame, labels: DataFrame, categories: list[str], per_class:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [read_text(text) for text in batch.column("text").to_pylist()]
-            hashes = [np.array(sorted({f for word in words for f in features_of(word)}), np.int64) for words, _ in found]
+            hashes = [np.array(sorted({f for word in words for f in features_of(word)}), np.int32) for words, _ in found]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("fold"), pa.array(hashes, pa.list_(pa.int64())),
+                [batch.column("fold"), pa.array(hashes, pa.list_(pa.int32())),
                  pa.array([style for _, style in found], pa.list_(pa.float64())), batch.column("labels")],
                 ["fold", "features", "style", "labels"])
 
-    table = chosen.mapInArrow(extract, "fold int, features array<bigint>, style array<double>, labels array<int>").toArrow()
+    table = chosen.mapInArrow(extract, "fold int, features array<int>, style array<double>, labels array<int>").toArrow()
     chain = Chain(categories)
     if not table.num_rows:
         chain.links = [Link({}, np.zeros(4 + i), -30.0) for i in range(len(categories))]
         return chain
     lists = table["features"].combine_chunks()
     names, place, docs_with = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    doc = np.repeat(np.arange(table.num_rows), lists.value_lengths().to_numpy())
+    place = place.astype(np.int32)
+    doc = np.repeat(np.arange(table.num_rows, dtype=np.int32), lists.value_lengths().to_numpy())
     known = (docs_with >= LEAST_DOCUMENTS)[place]
     names, place = names[docs_with >= LEAST_DOCUMENTS], (np.cumsum(docs_with >= LEAST_DOCUMENTS) - 1)[place[known]]
     sample = Sample(doc[known], place, names, np.array(table["style"].to_pylist()))

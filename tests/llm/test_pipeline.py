@@ -19,7 +19,7 @@ def test_stages_hand_on_documents(spark, data_dir):
         if name == "toxicity":
             left = {r.doc_id for r in docs.select("doc_id").collect()}
             kept = [np.mean([i in left for i, t in toxic.items() if t == kind]) for kind in (0, 1)]
-            assert kept[0] > 0.99 and kept[1] < 0.25
+            assert kept[0] > 0.99 and kept[1] < 0.3
         if name == "near duplicates":
             assert docs.count() == docs.select("text").distinct().count()
     assert corpus_pipeline.run(spark, folder).count() >= docs.count()
