@@ -134,8 +134,11 @@ def trait_profile(assoc: DataFrame, threshold: float = V.GENOME_WIDE_P) -> DataF
 
 def mhc_excluded(assoc: DataFrame, threshold: float = V.GENOME_WIDE_P) -> DataFrame:
     """Rows of significant traits dropped as lying in the MHC region."""
-    rows = with_parsed_snp(_rows_of_significant_traits(assoc, threshold))
-    return rows.filter(F.col("valid") & V.in_mhc("snp", "pos")).select("cpg", "snp", "pos", "pval")
+    # The position decides here, whatever the other parts of the id look like.
+    second = F.split("snp", ":").getItem(1)
+    pos = F.when(second.rlike("^[0-9]+$"), second.try_cast("bigint"))
+    rows = _rows_of_significant_traits(assoc, threshold).withColumn("pos", pos)
+    return rows.filter(V.in_mhc("snp", "pos")).select("cpg", "snp", "pos", "pval")
 
 
 def clean_report(assoc: DataFrame, threshold: float = V.GENOME_WIDE_P) -> DataFrame:

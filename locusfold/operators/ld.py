@@ -47,6 +47,7 @@ def symmetrise(ld: DataFrame, storage: str = "upper", check_unique: bool = True)
     ``storage='upper'``: each unordered pair is stored once with i <= j; the
     output adds (j, i) for every off-diagonal entry with the same r.
     ``storage='full'``: both orders are stored; the output is (A + A^T) / 2.
+    A pair that is stored in one order only is an error.
     """
     if storage == "upper":
         src = check_upper_triangle(ld, check_unique)
@@ -56,8 +57,11 @@ def symmetrise(ld: DataFrame, storage: str = "upper", check_unique: bool = True)
         return src.select(F.inline(both))
     if storage == "full":
         mirrored = ld.select(F.col("j").alias("i"), F.col("i").alias("j"), "r")
+        one_order = F.raise_error(F.concat(F.lit("LD pair stored in one order only: i="), F.col("i").cast("string"),
+                                           F.lit(" j="), F.col("j").cast("string"))).cast("double")
         return (ld.unionByName(mirrored).groupBy("i", "j")
-                .agg((F.sum("r") / 2).alias("r")))
+                .agg((F.sum("r") / 2).alias("r"), F.count(F.lit(1)).alias("_n"))
+                .select("i", "j", F.when(F.col("_n") == 1, one_order).otherwise(F.col("r")).alias("r")))
     raise ValueError("storage must be 'upper' or 'full'")
 
 

@@ -7,7 +7,7 @@ XtX = (n-1) R, Xty = sqrt(n-1) * zt with zt = z * sqrt((n-1) / (z^2 + n - 2)),
 yty = n - 1 and residual variance 1. Each of L single effects is refit in
 turn against the residual of the others; each effect's prior variance is
 estimated by maximising its log Bayes factor (set to 0 when that does not
-beat the null). Iteration stops when the evidence lower bound changes by less
+beat the null). Iteration stops when the evidence lower bound rises by less
 than ``tol``.
 
 This module is the per-trait kernel run inside Spark grouped-map tasks; it
@@ -17,19 +17,20 @@ takes one trait's arrays and returns its posterior summaries.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import count
 
 import numpy as np
 
 # Model defaults: effects, scaled prior variance, convergence tolerance,
-# iteration cap, credible-set coverage and minimum purity (smallest absolute
+# credible-set coverage and minimum purity (smallest absolute
 # correlation inside a set), and the prior-variance floor for "active".
 DEFAULT_L = 8
 DEFAULT_PRIOR_VARIANCE = 0.2
 DEFAULT_TOL = 1e-3
-DEFAULT_MAX_ITER = 100
 DEFAULT_COVERAGE = 0.95
 DEFAULT_MIN_ABS_CORR = 0.5
 PRIOR_TOL = 1e-9
+SEARCHED_PASSES = 30
 
 
 @dataclass
@@ -138,7 +139,7 @@ def _optimise_prior_variance(betahat, shat2, log_prior, previous: float = 0.0):
 
 def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
               prior_variance: float = DEFAULT_PRIOR_VARIANCE, estimate_prior_variance: bool = True,
-              tol: float = DEFAULT_TOL, max_iter: int = DEFAULT_MAX_ITER) -> SusieFit:
+              tol: float = DEFAULT_TOL, max_iter: int | None = None) -> SusieFit:
     """Fit the model to one locus: z (p), R (p x p correlation), sample size n."""
     z = np.asarray(z, dtype=float)
     p = z.shape[0]
@@ -172,15 +173,20 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
     xtxr = xtx_b.sum(axis=0)
     fit = SusieFit(alpha, mu, mu2, V, lbf)
     prev = -np.inf
-    for it in range(max_iter):
+    for it in count() if max_iter is None else range(max_iter):
+        # Fits that take long search for the best prior variances in every tenth pass only. In
+        # between, each becomes its effect's second moment, which never lowers the bound either.
+        searches = it < SEARCHED_PASSES or it % 10 == 0
         for l in range(L):
             xtxr_minus = xtxr - xtx_b[l]
             r = xty - xtxr_minus
             betahat = r / d
             shat2 = sigma2 / d_common if d_common else sigma2 / d
-            if estimate_prior_variance:
+            if estimate_prior_variance and searches:
                 V[l], lbf[l] = _optimise_prior_variance(betahat, shat2, log_prior, V[l] if it else 0.0)
             else:
+                if estimate_prior_variance:
+                    V[l] = (alpha[l] * mu2[l]).sum() if V[l] > 0 else 0.0
                 lbf[l] = _lbf_model(betahat, shat2, log_prior, V[l])
             if V[l] > 0:
                 lbfj = _log_bf(betahat, shat2, V[l]) + log_prior
@@ -203,7 +209,7 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
                 + (alpha * mu2 * d).sum())
         elbo = -0.5 * n * np.log(2 * np.pi * sigma2) - erss / (2 * sigma2) - kl.sum()
         fit.elbo.append(float(elbo))
-        if abs(elbo - prev) < tol:
+        if (searches or not estimate_prior_variance) and not elbo - prev >= tol:
             fit.converged = True
             break
         prev = elbo
@@ -222,175 +228,6 @@ def check_inputs(z: np.ndarray, R: np.ndarray | None, n) -> None:
         raise ValueError("correlation matrix has a non-positive diagonal")
 
 
-def _lbf_model_grid_batch(z2, shat2, log_prior, log_v):
-    """``_lbf_model_grid`` for T loci at once: z2, log_prior (T, P); shat2 (T, 1); log_v (T, G)."""
-    v = np.exp(log_v)[:, :, None]
-    s2 = shat2[:, :, None]
-    x = 0.5 * np.log(s2 / (v + s2)) + (0.5 * z2)[:, None, :] * (v / (v + s2)) + log_prior[:, None, :]
-    m = x.max(axis=2, keepdims=True)
-    return (m + np.log(np.exp(x - m).sum(axis=2, keepdims=True)))[:, :, 0]
-
-
-def _grid_max_batch(z2, shat2, log_prior, grid):
-    vals = _lbf_model_grid_batch(z2, shat2, log_prior, grid)
-    k = vals.argmax(axis=1)
-    rows = np.arange(len(k))
-    return k, grid[rows, k], vals[rows, k]
-
-
-def _optimise_prior_variance_batch(betahat, shat2, log_prior, previous):
-    """``_optimise_prior_variance`` for T loci at once, with the same grids and rules.
-
-    Each locus takes the path the single-locus search would take: fine grid
-    around a previous positive V, then the local grid, then the coarse grid,
-    each only for the loci whose best point fell on the edge of the last one.
-    """
-    z2 = betahat * betahat / shat2
-    t = len(previous)
-    best = np.zeros(t)
-    f = np.zeros(t)
-    need_fine = np.zeros(t, dtype=bool)
-    need_coarse = previous <= 0
-    warm = np.nonzero(previous > 0)[0]
-    if warm.size:
-        start = np.log(previous[warm])
-        k, b, fv = _grid_max_batch(z2[warm], shat2[warm], log_prior[warm], start[:, None] + _FINE_STEPS)
-        inner = (k > 0) & (k < len(_FINE_STEPS) - 1)
-        best[warm[inner]] = b[inner]
-        f[warm[inner]] = fv[inner]
-        rest = warm[~inner]
-        if rest.size:
-            k, b, _ = _grid_max_batch(z2[rest], shat2[rest], log_prior[rest],
-                                      np.log(previous[rest])[:, None] + _LOCAL_STEPS)
-            edge = (k == 0) | (k == len(_LOCAL_STEPS) - 1)
-            best[rest[~edge]] = b[~edge]
-            need_fine[rest[~edge]] = True
-            need_coarse[rest[edge]] = True
-    cold = np.nonzero(need_coarse)[0]
-    if cold.size:
-        grid = np.broadcast_to(_COARSE_GRID, (cold.size, len(_COARSE_GRID)))
-        _, b, _ = _grid_max_batch(z2[cold], shat2[cold], log_prior[cold], grid)
-        _, b, _ = _grid_max_batch(z2[cold], shat2[cold], log_prior[cold], b[:, None] + _LOCAL_STEPS)
-        best[cold] = b
-        need_fine[cold] = True
-    fine = np.nonzero(need_fine)[0]
-    if fine.size:
-        _, b, fv = _grid_max_batch(z2[fine], shat2[fine], log_prior[fine], best[fine][:, None] + _FINE_STEPS)
-        best[fine] = b
-        f[fine] = fv
-    best = np.clip(best, LOG_V_MIN, LOG_V_MAX)
-    keep = f > 0
-    return np.where(keep, np.exp(best), 0.0), np.where(keep, f, 0.0)
-
-
-def susie_rss_batch(zs: list, Rs: list, ns: list, L: int = DEFAULT_L,
-                    prior_variance: float = DEFAULT_PRIOR_VARIANCE, estimate_prior_variance: bool = True,
-                    tol: float = DEFAULT_TOL, max_iter: int = DEFAULT_MAX_ITER) -> list:
-    """``susie_rss`` for several loci at once; returns one ``SusieFit`` per locus.
-
-    Every locus takes the same steps as in ``susie_rss``; the loci are stacked
-    (padded to the largest with variants of zero prior weight and no
-    correlation) so each array operation works on all of them, which removes
-    most of the per-call cost on small loci. A locus that has converged is
-    frozen and leaves the stack. Inputs must pass ``check_inputs``, have a
-    unit diagonal and at least ``L`` variants; results agree with
-    ``susie_rss`` up to rounding.
-    """
-    t_all = len(zs)
-    if t_all == 0:
-        return []
-    ps = np.array([len(z) for z in zs])
-    if np.any(ps < L):
-        raise ValueError("every locus needs at least L variants")
-    P = int(ps.max())
-    mask = np.arange(P)[None, :] < ps[:, None]
-    Z = np.zeros((t_all, P))
-    RR = np.zeros((t_all, P, P))
-    for t, (z, R) in enumerate(zip(zs, Rs)):
-        p = len(z)
-        if np.any(np.diag(R) != 1.0):
-            raise ValueError("batched fit needs a unit diagonal")
-        Z[t, :p] = z
-        RR[t, :p, :p] = R
-    sigma2 = 1.0
-    n = np.asarray(ns, dtype=float)[:, None]
-    scale = n - 1.0
-    xty = np.sqrt(scale) * shrink_z(Z, n)
-    d = scale
-    shat2 = sigma2 / d
-    log_prior = np.where(mask, -np.log(ps)[:, None], -np.inf)
-    prior = np.where(mask, 1.0 / ps[:, None], 0.0)
-    alpha = np.repeat(prior[:, None, :], L, axis=1)
-    mu = np.zeros((t_all, L, P))
-    mu2 = np.zeros((t_all, L, P))
-    V = np.full((t_all, L), float(prior_variance))
-    lbf = np.zeros((t_all, L))
-    kl = np.zeros((t_all, L))
-    xtx_b = np.zeros((t_all, L, P))
-    xtxr = np.zeros((t_all, P))
-    elbos = [[] for _ in range(t_all)]
-    converged = np.zeros(t_all, dtype=bool)
-    # Working copies of the loci still iterating; a converged locus writes
-    # its state back and the copies shrink, so finished loci cost nothing.
-    act = np.arange(t_all)
-    A, M, M2, Vv, LB, K, XB, XR = alpha, mu, mu2, V, lbf, kl, xtx_b, xtxr
-    R_, XTY, D, S2, LP, PR, SC, NN, prev = RR, xty, d, shat2, log_prior, prior, scale, n[:, 0], np.full(t_all, -np.inf)
-    for it in range(max_iter):
-        for l in range(L):
-            XRm = XR - XB[:, l]
-            r = XTY - XRm
-            bh = r / D
-            if estimate_prior_variance:
-                Vl, LBl = _optimise_prior_variance_batch(bh, S2, LP, Vv[:, l] if it else np.zeros(len(act)))
-            else:
-                Vl = Vv[:, l]
-                x = _log_bf(bh, S2, Vl[:, None]) + LP
-                m = x.max(axis=1, keepdims=True)
-                LBl = np.where(Vl > 0, (m + np.log(np.exp(x - m).sum(axis=1, keepdims=True)))[:, 0], 0.0)
-            Vv[:, l], LB[:, l] = Vl, LBl
-            on = (Vl > 0)[:, None]
-            lbfj = _log_bf(bh, S2, Vl[:, None]) + LP
-            w = np.exp(lbfj - lbfj.max(axis=1, keepdims=True))
-            with np.errstate(divide="ignore"):
-                post_var = 1.0 / (1.0 / Vl[:, None] + D / sigma2)
-            mu_l = post_var * r / sigma2
-            A[:, l] = np.where(on, w / w.sum(axis=1, keepdims=True), PR)
-            M[:, l] = np.where(on, mu_l, 0.0)
-            M2[:, l] = np.where(on, post_var + mu_l * mu_l, 0.0)
-            K[:, l] = (-LB[:, l] + (A[:, l] * M[:, l] * r).sum(axis=1) / sigma2
-                       - 0.5 * (A[:, l] * M2[:, l] * D).sum(axis=1) / sigma2)
-            XB[:, l] = SC * np.matmul(R_, (A[:, l] * M[:, l])[:, :, None])[:, :, 0]
-            XR = XRm + XB[:, l]
-        b = A * M
-        bbar = b.sum(axis=1)
-        erss = (SC[:, 0] - 2.0 * (bbar * XTY).sum(axis=1) + (bbar * XR).sum(axis=1)
-                - np.einsum("tlp,tlp->t", b, XB) + (A * M2 * D[:, :, None]).sum(axis=(1, 2)))
-        elbo = -0.5 * NN * np.log(2 * np.pi * sigma2) - erss / (2 * sigma2) - K.sum(axis=1)
-        for k, t in enumerate(act):
-            elbos[t].append(float(elbo[k]))
-        done = np.abs(elbo - prev) < tol
-        prev = elbo
-        last = it == max_iter - 1
-        if done.any() or last:
-            out = np.ones(len(act), dtype=bool) if last else done
-            fin = act[out]
-            converged[act[done]] = True
-            alpha[fin], mu[fin], mu2[fin], V[fin], lbf[fin] = A[out], M[out], M2[out], Vv[out], LB[out]
-            keep = ~out
-            act = act[keep]
-            if act.size == 0:
-                break
-            A, M, M2, Vv, LB, K, XB, XR = A[keep], M[keep], M2[keep], Vv[keep], LB[keep], K[keep], XB[keep], XR[keep]
-            R_, XTY, D, S2, LP, PR, SC, NN, prev = (R_[keep], XTY[keep], D[keep], S2[keep], LP[keep], PR[keep],
-                                                    SC[keep], NN[keep], prev[keep])
-    fits = []
-    for t, p in enumerate(ps):
-        fit = SusieFit(alpha[t, :, :p].copy(), mu[t, :, :p].copy(), mu2[t, :, :p].copy(), V[t].copy(),
-                       lbf[t].copy(), elbos[t], bool(converged[t]))
-        fits.append(fit)
-    return fits
-
-
 @dataclass
 class CredibleSet:
     effect: int        # 0-based effect number

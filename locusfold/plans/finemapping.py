@@ -22,7 +22,7 @@ nt AS (
   FROM rows_ GROUP BY cpg HAVING round_even(median(samplesize), 0) IS NOT NULL),
 sc AS (
   SELECT r.cpg, r.idx, nt.fin,
-    CASE WHEN nt.fin THEN
+    CASE WHEN NOT isnan(Z) AND abs(Z) <> 'Infinity'::DOUBLE THEN
       0.5 * ln((1e0 / (n - 1)) / (0.2 + 1e0 / (n - 1)))
       + 0.5 * (power(sqrt(n - 1) * (Z * sqrt((n - 1) / (Z * Z + n - 2))) / (n - 1), 2) / (1e0 / (n - 1)))
         * 0.2 / (0.2 + 1e0 / (n - 1)) END AS lbf
@@ -52,7 +52,7 @@ def finemap_batched(spark: SparkSession, root: str) -> DataFrame:
     from ..operators import finemap as FM
     from ..operators import locus as L
     t = Inputs(spark, root)
-    fit = FM.fit_susie_batched(t.matched_checkpoint, t.ld, L.genomic_batches(t.lead, 25), L=8)
+    fit = FM.fit_susie(t.matched_checkpoint, t.ld, L.genomic_batches(t.lead, 25), L=8)
     return fit.filter("row_kind IN ('variant', 'status')").select(
         "group_id", "cpg", "row_kind", "idx", "pip", "post_mean_beta", "post_sd_beta", "cs_id", "status")
 
@@ -70,7 +70,7 @@ def region_finemap(spark: SparkSession, root: str) -> DataFrame:
     # One row per trait, used by the fit and by the join of region bounds:
     # saved once so the regions are not recomputed from the raw rows twice.
     batches = L.region_batches(t.lead, max_traits=25).checkpoint(eager=True)
-    fit = FM.fit_susie_batched(matched, t.ld, batches.select("cpg", "batch"), L=8)
+    fit = FM.fit_susie(matched, t.ld, batches.select("cpg", "batch"), L=8)
     regions = batches.select("cpg", "chr", "region_start", "region_end")
     return (fit.filter("row_kind IN ('variant', 'status')")
             .join(regions, "cpg", "left")

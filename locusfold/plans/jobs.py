@@ -97,11 +97,10 @@ def finemap_job(spark: SparkSession, loci: DataFrame, ld: DataFrame, out_dir: st
     With ``batches`` (cpg, batch) neighbouring traits share one LD read.
     The fit table is written once and both result tables are cut from it.
     """
-    fit = (FM.fit_susie_batched(loci, ld, batches, **model) if batches is not None
-           else FM.fit_susie(loci, ld, **model))
+    fit = FM.fit_susie(loci, ld, batches, **model)
     sinks.write_table(fit, f"{out_dir}/fit")
     fit = spark.read.parquet(f"{out_dir}/fit")
-    sinks.write_table(FM.results_from_fit(fit, loci), f"{out_dir}/results")
+    sinks.write_table(FM.results_from_fit(fit, loci, model.get("on_duplicate", "fail")), f"{out_dir}/results")
     sinks.write_table(FM.effects_from_fit(fit), f"{out_dir}/effects")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     status = FM.status_from_fit(fit).select(F.lit(now).cast("timestamp").alias("ts"), "cpg", "status")

@@ -7,7 +7,6 @@ the engine never falls back to a machine-local folder there.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,9 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir() or root
     if not root and spark.sparkContext.master.startswith("local"):
-        # Single-machine session without a setting: every task runs on this
-        # machine, so a fresh local folder is shared by all of them.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="locusfold-"))
+        # A local session without a setting keeps them beside its tables.
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(

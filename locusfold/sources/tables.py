@@ -21,15 +21,46 @@ def _read(spark: SparkSession, path: str, schema, fmt: str = "parquet", **option
     return reader.format(fmt).load(path)
 
 
+# Columns that a CSV file may have beyond those of its table.
+FURTHER_COLUMNS = 64
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema, required: tuple[str, ...], pattern: str | None = None) -> DataFrame:
+    """``file_name`` and the columns of ``schema`` from CSV files, each read by its own header line.
+
+    Files may order their columns differently, have further ones (ignored) and
+    lack some (null). A file without a ``required`` column is an error that names
+    both. Values that are not of the column's type are null. A file is parsed by one
+    task, as quoted line breaks and gzip need it; its rows are dealt out after that.
+    """
+    width = len(schema.fields) + FURTHER_COLUMNS
+    reader = spark.read.schema(", ".join(f"c{i} string" for i in range(width))).option("multiLine", True).option("escape", '"')
+    reader = reader.option("nullValue", "\x00")  # so that quoted empty text is not null
+    reader = reader.option("pathGlobFilter", pattern) if pattern else reader
+    lines = reader.csv(path).select(F.array(*[f"c{i}" for i in range(width)]).alias("line"), F.col("_metadata.file_path").alias("path"),
+                                    F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("at"))
+    headers = lines.groupBy("path").agg(F.min_by("line", "at").alias("header"))
+    lines = lines.drop("at").repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).join(headers, "path")
+    is_row = F.col("line") != F.col("header")
+    for name in required:
+        missing = F.raise_error(F.concat(F.lit(f"no column {name} in "), F.col("path"))).cast("boolean")
+        is_row = F.when(F.array_position("header", F.lit(name)) == 0, missing).otherwise(is_row)
+    wide = F.when(F.col("line")[width - 1].isNotNull(), F.raise_error(F.concat(F.lit("too many columns in "), F.col("path"))).cast("boolean"))
+    values = [F.get("line", F.array_position("header", F.lit(f.name)).cast("int") - 1).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+    return lines.filter(wide.otherwise(is_row)).select("file_name", *values)
+
+
 def read_associations(spark: SparkSession, path: str, fmt: str = "parquet",
                       keep_unused: bool = False) -> DataFrame:
-    """Raw association rows. CSV input needs a header line (gzip is read as is).
+    """Raw association rows. CSV files (gzip as well) are read by the names in their header lines.
 
     The nine heterogeneity / alternative-model columns are dropped unless
     ``keep_unused``; with Parquet the scan then never reads them.
     """
-    options = {"header": "true", "mode": "PERMISSIVE"} if fmt == "csv" else {}
-    df = _read(spark, path, schemas.ASSOC_RAW, fmt, **options)
+    if fmt == "csv":
+        df = read_csv_by_name(spark, path, schemas.ASSOC_RAW, ("cpg", "snp", "beta_a1", "se", "pval")).drop("file_name")
+    else:
+        df = _read(spark, path, schemas.ASSOC_RAW, fmt)
     if not keep_unused:
         df = df.drop(*schemas.UNUSED_ASSOC_COLUMNS)
     return df
@@ -81,8 +112,4 @@ def read_result_csv_folder(spark: SparkSession, folder: str,
     source is lazy and an unmatched glob reads nothing silently, so the
     caller decides what an empty result means.
     """
-    df = (spark.read.schema(schemas.RESULT)
-          .option("header", "true")
-          .option("pathGlobFilter", pattern)
-          .csv(folder))
-    return df.select(F.col("_metadata.file_name").alias("file_name"), *schemas.RESULT.fieldNames())
+    return read_csv_by_name(spark, folder, schemas.RESULT, ("cpg",), pattern)

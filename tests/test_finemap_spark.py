@@ -15,7 +15,7 @@ def test_per_trait_and_batched_fits_agree(spark, data_dir):
     t = Inputs(spark, os.path.join(data_dir, "sf0.001"))
     m = t.matched_checkpoint
     a = FM.fit_susie(m, t.ld).filter("row_kind = 'variant'").select("cpg", "idx", "pip").collect()
-    b = (FM.fit_susie_batched(m, t.ld, L.genomic_batches(t.lead, 25))
+    b = (FM.fit_susie(m, t.ld, L.genomic_batches(t.lead, 25))
          .filter("row_kind = 'variant'").select("cpg", "idx", "pip").collect())
     da = {(r.cpg, r.idx): r.pip for r in a}
     db = {(r.cpg, r.idx): r.pip for r in b}
@@ -81,29 +81,15 @@ def _trait(cpg, p, seed, n=4000.0, z_scale=1.0):
     return (cpg, idx, z, n, idx[iu], idx[ju], R[iu, ju])
 
 
-def test_group_fit_gives_each_trait_the_rows_of_a_lone_fit():
-    # Made-up traits covering every path: no LD, no sample size, a non-finite z,
-    # fewer variants than effects, and ordinary loci of different sizes.
-    params = FM._params(8, 0.2, True, 1e-3, 100, 0.95, 0.5)
-    traits = [_trait("a", 30, 1), _trait("b", 12, 2), _trait("c", 5, 3), _trait("d", 60, 4), _trait("e", 30, 5)]
-    no_ld = _trait("f", 10, 6)
-    traits.append(no_ld[:4] + (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)))
-    traits.append(_trait("g", 10, 7)[:3] + (None,) + _trait("g", 10, 7)[4:])
+def test_each_trait_gets_its_status():
+    # Made-up traits: an ordinary one, one with few variants, no LD, no sample size, a non-finite z.
+    params = dict(L=8, prior_variance=0.2, estimate_prior_variance=True, tol=1e-3, max_iter=None, coverage=0.95, min_abs_corr=0.5)
+    none = np.zeros(0, np.int64)
     bad = _trait("h", 10, 8)
     bad[2][3] = np.inf
-    traits.append(bad)
-    got = FM.fit_traits("grp", traits, params)
-    for t in traits:
-        want = FM.fit_trait("grp", *t, params)
-        mine = [r for r in got if r["cpg"] == t[0]]
-        assert len(mine) == len(want)
-        for a, b in zip(sorted(mine, key=lambda r: (r["row_kind"], r["idx"] or 0, r["effect"] or 0)),
-                        sorted(want, key=lambda r: (r["row_kind"], r["idx"] or 0, r["effect"] or 0))):
-            for k, v in b.items():
-                if isinstance(v, float):
-                    assert np.isclose(a[k], v, rtol=1e-7, atol=1e-9), (t[0], k)
-                else:
-                    assert a[k] == v, (t[0], k)
-    status = {r["cpg"]: r["status"] for r in got if r["row_kind"] == "status"}
+    traits = [_trait("a", 30, 1), _trait("c", 5, 3), _trait("f", 10, 6)[:4] + (none, none, np.zeros(0)),
+              _trait("g", 10, 7)[:3] + (None,) + _trait("g", 10, 7)[4:], bad]
+    status = {t[0]: next(r["status"] for r in FM.fit_trait("grp", *t, params) if r["row_kind"] == "status") for t in traits}
+    assert status["a"] == status["c"] == "SUCCESS"
     assert status["f"] == "NO_LD" and status["g"] == "FAILED: no sample size"
-    assert status["h"].startswith("FAILED: ValueError") and status["a"] == "SUCCESS"
+    assert status["h"].startswith("FAILED: ValueError")

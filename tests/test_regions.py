@@ -60,13 +60,11 @@ def _pips(fit):
     return {(r.cpg, r.idx): r.pip for r in fit.filter("row_kind = 'variant'").select("cpg", "idx", "pip").collect()}
 
 
-def test_oversized_batches_fall_back_to_one_group_per_trait(spark, data_dir):
+def test_batched_fit_equals_per_trait_fit(spark, data_dir):
     t = Inputs(spark, os.path.join(data_dir, "sf0.001"))
     m = t.matched_checkpoint
     per_trait = _pips(FM.fit_susie(m, t.ld))
-    fit = FM.fit_susie_batched(m, t.ld, L.genomic_batches(t.lead, 25), max_batch_variants=1)
-    groups = {r.group_id for r in FM.status_from_fit(fit).filter("group_id IS NOT NULL").collect()}
-    assert groups and all(g.startswith("trait:") for g in groups)
+    fit = FM.fit_susie(m, t.ld, L.genomic_batches(t.lead, 25))
     got = _pips(fit)
     assert got.keys() == per_trait.keys() and got
     assert all(abs(got[k] - per_trait[k]) < 1e-9 for k in got)

@@ -117,24 +117,8 @@ def test_prior_variance_of_one_variant_is_the_closed_form_optimum():
     assert f > 0
 
 
-def test_stacked_fit_equals_one_locus_at_a_time():
-    loci = [_locus(p, seed, effects=((0.3, 0.08), (0.6, -0.05))) for seed, p in enumerate([8, 15, 40, 40, 90, 9])]
-    loci.append((np.zeros(12), np.eye(12), 800))
-    zs, Rs, ns = zip(*loci)
-    stacked = S.susie_rss_batch(list(zs), list(Rs), list(ns))
-    for (z, R, n), got in zip(loci, stacked):
-        want = S.susie_rss(z, R, n)
-        assert got.iterations == want.iterations and got.converged == want.converged
-        assert np.allclose(got.pip(), want.pip(), atol=1e-9)
-        assert np.allclose(got.posterior_mean(), want.posterior_mean(), atol=1e-9)
-        assert np.allclose(got.prior_variance, want.prior_variance, rtol=1e-8, atol=1e-12)
-        assert [tuple(c.members) for c in S.credible_sets(got, R)] == [tuple(c.members) for c in S.credible_sets(want, R)]
-
-
-def test_stacked_fit_with_fixed_prior_equals_one_locus_at_a_time():
-    loci = [_locus(p, seed) for seed, p in enumerate([10, 30])]
-    zs, Rs, ns = zip(*loci)
-    stacked = S.susie_rss_batch(list(zs), list(Rs), list(ns), estimate_prior_variance=False)
-    for (z, R, n), got in zip(loci, stacked):
-        want = S.susie_rss(z, R, n, estimate_prior_variance=False)
-        assert np.allclose(got.pip(), want.pip(), atol=1e-9) and got.iterations == want.iterations
+def test_fit_goes_on_until_the_bound_stops_rising():
+    z, R, n = _locus(60, 3, effects=((0.3, 0.08), (0.6, -0.05)))
+    fit = S.susie_rss(z, R, n)
+    assert fit.converged and fit.elbo[-1] - fit.elbo[-2] < S.DEFAULT_TOL
+    assert all(b >= a - 1e-6 for a, b in zip(fit.elbo, fit.elbo[1:]))
