@@ -96,9 +96,12 @@ def clean_rows(assoc: DataFrame, significant_ids: DataFrame) -> DataFrame:
     The ids may come from a table written earlier (``trait_profile``), so a
     job that already knows its significant traits scans the raw rows once.
     """
-    rows = with_parsed_snp(assoc.filter(F.col("cpg").isNotNull())
-                           .join(significant_ids.select("cpg"), "cpg", "left_semi"))
-    return (rows.filter(_kept_snp())
+    return candidate_rows(assoc.filter(F.col("cpg").isNotNull()).join(significant_ids.select("cpg"), "cpg", "left_semi"))
+
+
+def candidate_rows(assoc: DataFrame) -> DataFrame:
+    """Rows that pass the row rules, in the cleaned form; those of significant traits are the cleaned rows."""
+    return (with_parsed_snp(assoc.filter(F.col("cpg").isNotNull())).filter(_kept_snp())
             .withColumn("significant", F.lit(True))
             .withColumn("Z", V.z_score("beta_a1", "se"))
             .select(*schemas.CLEAN_COLUMNS))
@@ -132,6 +135,17 @@ def trait_profile(assoc: DataFrame, threshold: float = V.GENOME_WIDE_P) -> DataF
                  count_if(_kept_snp()).alias("snp_rows")))
 
 
+def trait_facts(assoc: DataFrame, threshold: float = V.GENOME_WIDE_P) -> DataFrame:
+    """One row per trait id: significant, and ``least``, the smallest valid p-value of its candidate rows.
+
+    One aggregate straight on the raw rows, so every task combines its share of a heavy trait first.
+    """
+    usable = _kept_snp() & V.valid_pval("pval")
+    return (with_parsed_snp(assoc.filter(F.col("cpg").isNotNull())).groupBy("cpg")
+            .agg(F.coalesce(F.bool_or(V.is_significant_row("pval", threshold)), F.lit(False)).alias("significant"),
+                 F.min(F.when(usable, F.col("pval"))).alias("least")))
+
+
 def mhc_excluded(assoc: DataFrame, threshold: float = V.GENOME_WIDE_P) -> DataFrame:
     """Rows of significant traits dropped as lying in the MHC region."""
     # The position decides here, whatever the other parts of the id look like.

@@ -9,9 +9,9 @@ complement-strand matching.
 
 Both match kinds come out of a single join on the order-free key
 (chr, pos, least(allele1, allele2), greatest(allele1, allele2)), so the panel
-is scanned and shuffled once. The forward-suppresses-flipped rule is a window
-over the study variant key, which refines the join key and therefore reuses
-the join's partitioning without another shuffle.
+is scanned and shuffled once. A flipped match is void exactly when the panel
+lists the site in the other allele order too; that is a fact of the panel, where
+a site has few rows, so no step gathers the study rows of a popular variant.
 """
 
 from __future__ import annotations
@@ -39,15 +39,15 @@ def match_candidates(study: DataFrame, panel: DataFrame) -> DataFrame:
     ``_has_fwd`` (the study variant has some forward match).
     """
     s = study.withColumns({"_lo": F.least("allele1", "allele2"), "_hi": F.greatest("allele1", "allele2")})
-    p = _panel_keyed(panel)
+    site = Window.partitionBy("_p_contig", "_p_pos", "_p_lo", "_p_hi")
+    p = _panel_keyed(panel).withColumn("_both_orders", F.min("_p_ref").over(site) != F.max("_p_ref").over(site))
     joined = s.join(p, (s["chr"] == p["_p_contig"]) & (s["pos"] == p["_p_pos"])
                     & (s["_lo"] == p["_p_lo"]) & (s["_hi"] == p["_p_hi"]), "inner")
     fwd = (F.col("_p_ref") == F.col("allele2")) & (F.col("_p_alt") == F.col("allele1"))
     flp = (F.col("_p_ref") == F.col("allele1")) & (F.col("_p_alt") == F.col("allele2")) & ~fwd
-    key = Window.partitionBy("chr", "pos", "_lo", "_hi", "allele1", "allele2")
     return (joined.withColumns({"_fwd": fwd, "_flp": flp})
             .filter(F.col("_fwd") | F.col("_flp"))
-            .withColumn("_has_fwd", F.max("_fwd").over(key)))
+            .withColumn("_has_fwd", F.col("_fwd") | F.col("_both_orders")))
 
 
 def _flip(df: DataFrame, complement_af: bool = True) -> DataFrame:

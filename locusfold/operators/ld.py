@@ -65,6 +65,12 @@ def symmetrise(ld: DataFrame, storage: str = "upper", check_unique: bool = True)
     raise ValueError("storage must be 'upper' or 'full'")
 
 
+def upper_half_sums(ld: DataFrame) -> DataFrame:
+    """Upper triangle of (A + A^T) / 2 for a matrix stored in both orders; an absent entry is 0."""
+    return (ld.groupBy(F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")).agg(F.sum("r").alias("r"))
+            .select("i", "j", F.when(F.col("i") == F.col("j"), F.col("r")).otherwise(F.col("r") / 2).alias("r")))
+
+
 def submatrix(member_idx: DataFrame, ld: DataFrame, group: str = "cpg") -> DataFrame:
     """Stored entries (group, i, j, r) with both i and j among the group's members."""
     rows = member_idx.select(group, F.col("idx").alias("i"))

@@ -17,9 +17,12 @@ from ..session import checkpoint_root
 from .ranking import global_rank
 
 
-def lead_snp(clean: DataFrame) -> DataFrame:
+def lead_snp(clean: DataFrame, least: DataFrame | None = None) -> DataFrame:
     """One row per trait with a valid p-value: cpg, snp, chr, pos, pval, Z.
 
+    ``least`` (cpg, least) gives each trait's least p-value where it is known; only
+    its traits get a lead.
+
     Two grouped steps, both with map-side partial aggregation so a heavy
     trait never sits in one task: a hash aggregate finds each trait's least
     p-value (a plain double, no sort), the rows at that p-value are kept by
@@ -28,9 +31,9 @@ def lead_snp(clean: DataFrame) -> DataFrame:
     every row would run as a sort-based aggregate over the whole table.
     """
     valid = clean.filter(V.valid_pval("pval"))
-    least = valid.groupBy("cpg").agg(F.min("pval").alias("_least"))
-    candidates = valid.join(least, (valid["cpg"] == least["cpg"]) & (valid["pval"] == least["_least"]),
-                            "left_semi")
+    if least is None:
+        least = valid.groupBy("cpg").agg(F.min("pval").alias("least"))
+    candidates = valid.join(least.select("cpg", F.col("least").alias("pval")), ["cpg", "pval"], "left_semi")
     best = F.min(F.struct("pval", "pos", "snp", "beta_a1", "se", "chr", "Z")).alias("lead")
     return (candidates.groupBy("cpg").agg(best)
             .select("cpg", "lead.snp", "lead.chr", "lead.pos", "lead.pval", "lead.Z"))

@@ -17,7 +17,8 @@ from .. import schemas
 RESULT_SUFFIX = "_susie.csv"
 
 
-def _name_id(file_name: str = "file_name"):
+def name_id(file_name: str = "file_name"):
+    """The trait that a file's name tells, null for names of another form."""
     name = F.col(file_name)
     return F.when(name.endswith(RESULT_SUFFIX),
                   F.expr(f"substring({file_name}, 1, length({file_name}) - {len(RESULT_SUFFIX)})"))
@@ -34,7 +35,7 @@ def result_file_check(files: DataFrame) -> DataFrame:
                 .when(F.col("ids") > 1, "MULTIPLE_IDS")
                 .when((F.col("ids") == 1) & (F.col("_one_id") != F.col("name_id")), "ID_MISMATCH")
                 .otherwise("OK"))
-    return (per.withColumn("name_id", _name_id())
+    return (per.withColumn("name_id", name_id())
             .select("file_name", matches.alias("matches"), "name_id", "rows", "ids", problem.alias("problem")))
 
 
@@ -57,9 +58,47 @@ def merge_results(files: DataFrame, on_invalid: str = "reject") -> DataFrame:
         raise ValueError("on_invalid must be 'reject' or 'fail'")
     if counted.isEmpty():
         raise ValueError(f"no result file name ends with {RESULT_SUFFIX}")
-    valid = counted.filter(F.col("problem") == "OK").select("file_name")
-    out = files.join(valid, "file_name", "left_semi")
-    return out.select(*schemas.RESULT_FILES.fieldNames())
+    return rows_of_valid(files, counted)
+
+
+def rows_of_valid(files: DataFrame, check: DataFrame) -> DataFrame:
+    """Rows of the files that ``check`` finds in order."""
+    valid = check.filter(F.col("problem") == "OK").select("file_name")
+    return files.join(valid, "file_name", "left_semi").select(*schemas.RESULT_FILES.fieldNames())
+
+
+def csv_file_check(files: DataFrame) -> DataFrame:
+    """One row per CSV result file (``tables.read_result_csv_folder``): file_name, rows, problem.
+
+    A file's trait is its name without ``.csv`` and then without ``_susie``.
+    """
+    trait = F.regexp_replace(F.regexp_replace("file_name", r"\.csv\z", ""), r"_susie\z", "")
+    per = files.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.bool_or(F.array_position("header", F.lit("cpg")) > 0).alias("_has_id"),
+        F.min("cpg").alias("_least"), F.max("cpg").alias("_greatest"))
+    problem = (F.when(~F.col("_has_id"), "NO_ID_COLUMN").when(F.col("_least") != F.col("_greatest"), "MULTIPLE_IDS")
+               .when(F.col("_least") != trait, "ID_MISMATCH").otherwise("OK"))
+    return per.select("file_name", "rows", problem.alias("problem"))
+
+
+def colocalisation(files: DataFrame) -> DataFrame:
+    """Per pair of traits with common variants: cpg_a, cpg_b, shared, clpp and top_idx.
+
+    ``clpp`` sums, over the common variants, the product of both traits' inclusion
+    probabilities; ``top_idx`` has the greatest product (ties: least idx). A trait is
+    that of its file's name. The result has a row for every such pair, so the join on
+    the variant grows with the pairs that share it; adaptive execution splits hot ones.
+    """
+    pip = F.coalesce(F.nanvl("pip", F.lit(0.0)), F.lit(0.0))
+    rows = rows_of_valid(files, result_file_check(files)).select(name_id().alias("cpg"), "idx", pip.alias("pip"))
+    best = rows.groupBy("cpg", "idx").agg(F.max("pip").alias("pip"))
+    a = best.select(F.col("cpg").alias("cpg_a"), "idx", F.col("pip").alias("pip_a"))
+    b = best.select(F.col("cpg").alias("cpg_b"), "idx", F.col("pip").alias("pip_b"))
+    both = F.col("pip_a") * F.col("pip_b")
+    return (a.join(b, "idx").filter("cpg_a < cpg_b").groupBy("cpg_a", "cpg_b")
+            .agg(F.count(F.lit(1)).alias("shared"), F.sum(both).alias("clpp"),
+                 F.max(F.struct(both.alias("p"), (-F.col("idx")).alias("first"))).alias("_top"))
+            .select("cpg_a", "cpg_b", "shared", "clpp", (-F.col("_top.first")).alias("top_idx")))
 
 
 def merge_report(files: DataFrame) -> DataFrame:
@@ -79,7 +118,7 @@ def completed_from_files(files: DataFrame) -> DataFrame:
     """Trait ids that have a result file by name (contents not checked)."""
     return (files.select("file_name").distinct()
             .filter(F.col("file_name").endswith(RESULT_SUFFIX))
-            .select(_name_id().alias("cpg")).distinct())
+            .select(name_id().alias("cpg")).distinct())
 
 
 def _named_rows(files: DataFrame) -> DataFrame:

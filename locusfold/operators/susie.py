@@ -8,7 +8,8 @@ yty = n - 1 and residual variance 1. Each of L single effects is refit in
 turn against the residual of the others; each effect's prior variance is
 estimated by maximising its log Bayes factor (set to 0 when that does not
 beat the null). Iteration stops when the evidence lower bound rises by less
-than ``tol``.
+than ``tol``, or with ``pip_tol`` when a pass moves no inclusion probability
+by that much.
 
 This module is the per-trait kernel run inside Spark grouped-map tasks; it
 takes one trait's arrays and returns its posterior summaries.
@@ -64,7 +65,7 @@ class SusieFit:
 
 def shrink_z(z: np.ndarray, n: float) -> np.ndarray:
     """Sample-size adjustment of z-scores: z * sqrt((n-1) / (z^2 + n - 2))."""
-    return z * np.sqrt((n - 1.0) / (z * z + n - 2.0))
+    return np.where(z == 0, 0.0, z * np.sqrt((n - 1.0) / np.maximum(z * z + n - 2.0, np.finfo(float).tiny)))
 
 
 def _log_bf(betahat, shat2, v):
@@ -96,8 +97,13 @@ def _lbf_model_grid(z2, shat2, log_prior, log_v):
 
 
 def _grid_max(z2, shat2, log_prior, grid):
+    """Place, log V and value of the best grid point; inside the grid, those of the parabola through it."""
     vals = _lbf_model_grid(z2, shat2, log_prior, grid)
     k = int(vals.argmax())
+    if 0 < k < len(grid) - 1:
+        slope, bend = (vals[k + 1] - vals[k - 1]) / 2, vals[k + 1] - 2 * vals[k] + vals[k - 1]
+        if bend < 0:
+            return k, grid[k] - slope / bend * (grid[1] - grid[0]), float(vals[k] - slope * slope / (2 * bend))
     return k, grid[k], float(vals[k])
 
 
@@ -115,7 +121,7 @@ def _optimise_prior_variance(betahat, shat2, log_prior, previous: float = 0.0):
     is inside that grid, as it is once the fit settles. Otherwise a local
     grid (+-1, step 0.05) follows, and when its best point sits on the edge
     too, a coarse grid over the whole range finds the basin. A final fine
-    grid refines to a log-scale step of 0.005. V = 0 when no prior variance
+    grid with a log-scale step of 0.005 refines it. V = 0 when no prior variance
     beats the null (log Bayes factor <= 0).
     """
     z2 = betahat * betahat / shat2
@@ -139,7 +145,7 @@ def _optimise_prior_variance(betahat, shat2, log_prior, previous: float = 0.0):
 
 def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
               prior_variance: float = DEFAULT_PRIOR_VARIANCE, estimate_prior_variance: bool = True,
-              tol: float = DEFAULT_TOL, max_iter: int | None = None) -> SusieFit:
+              tol: float = DEFAULT_TOL, max_iter: int | None = None, pip_tol: float | None = None) -> SusieFit:
     """Fit the model to one locus: z (p), R (p x p correlation), sample size n."""
     z = np.asarray(z, dtype=float)
     p = z.shape[0]
@@ -147,8 +153,8 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
         raise ValueError("empty locus")
     if not np.all(np.isfinite(z)):
         raise ValueError("non-finite z-score")
-    if not (n is not None and np.isfinite(n) and n > 2):
-        raise ValueError("sample size must exceed 2")
+    if not (n is not None and np.isfinite(n) and n >= 2):
+        raise ValueError("sample size below 2")
     L = max(1, min(L, p))
     sigma2 = 1.0
     scale = n - 1.0
@@ -176,7 +182,7 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
     for it in count() if max_iter is None else range(max_iter):
         # Fits that take long search for the best prior variances in every tenth pass only. In
         # between, each becomes its effect's second moment, which never lowers the bound either.
-        searches = it < SEARCHED_PASSES or it % 10 == 0
+        searches = it < SEARCHED_PASSES or it % 10 == 0 or pip_tol is not None
         for l in range(L):
             xtxr_minus = xtxr - xtx_b[l]
             r = xty - xtxr_minus
@@ -209,7 +215,13 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
                 + (alpha * mu2 * d).sum())
         elbo = -0.5 * n * np.log(2 * np.pi * sigma2) - erss / (2 * sigma2) - kl.sum()
         fit.elbo.append(float(elbo))
-        if (searches or not estimate_prior_variance) and not elbo - prev >= tol:
+        if pip_tol is not None:
+            pip = fit.pip()
+            settled = it > 0 and np.max(np.abs(pip - last_pip)) < pip_tol
+            last_pip = pip
+        else:
+            settled = (searches or not estimate_prior_variance) and not elbo - prev >= tol
+        if settled:
             fit.converged = True
             break
         prev = elbo
@@ -222,8 +234,8 @@ def check_inputs(z: np.ndarray, R: np.ndarray | None, n) -> None:
         raise ValueError("empty locus")
     if not np.all(np.isfinite(z)):
         raise ValueError("non-finite z-score")
-    if not (n is not None and np.isfinite(n) and n > 2):
-        raise ValueError("sample size must exceed 2")
+    if not (n is not None and np.isfinite(n) and n >= 2):
+        raise ValueError("sample size below 2")
     if R is not None and np.any(np.diag(R) <= 0):
         raise ValueError("correlation matrix has a non-positive diagonal")
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import signals
 from ..operators.single_effect import finemap_single_effect
+from ..session import work_path
 from .inputs import MATCHED_CTE, Inputs
 
 
@@ -57,6 +59,45 @@ def finemap_batched(spark: SparkSession, root: str) -> DataFrame:
         "group_id", "cpg", "row_kind", "idx", "pip", "post_mean_beta", "post_sd_beta", "cs_id", "status")
 
 
+def finemap_susie_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Credible sets of the eight-effect model on self-contained loci, for checks of the fit against planted signals."""
+    from ..operators import finemap as FM
+    from ..operators import ld as M
+    t = Inputs(spark, root)
+    return FM.credible_sets_from_fit(FM.fit_susie(t.locus_scores, M.upper_half_sums(t.locus_ld), L=8, pip_tol=1e-6))
+
+
+def finemap_requested(spark: SparkSession, root: str) -> DataFrame:
+    """Fine-mapping of the requested traits without a result file; the outcome of every requested id."""
+    from .jobs import finemap_requested_job
+    return finemap_requested_job(spark, root, work_path(spark, "requested"))
+
+
+def independent_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Index variants of every locus after clumping correlated ones."""
+    t = Inputs(spark, root)
+    return signals.independent_signals(t.matched_checkpoint, t.ld)
+
+
+def panel_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Per trait, variants whose z-score disagrees with the lead's through the panel's correlations."""
+    t = Inputs(spark, root)
+    return signals.panel_mismatch(t.matched_checkpoint, t.ld)
+
+
+PANEL_MISMATCH_SQL = "WITH " + MATCHED_CTE + r""",
+finite AS (SELECT cpg, idx, Z FROM matched WHERE NOT isnan(Z) AND abs(Z) <> 'Infinity'::DOUBLE),
+top AS (SELECT cpg, idx AS lead_idx, Z AS lead_z FROM (
+  SELECT *, row_number() OVER (PARTITION BY cpg ORDER BY abs(Z) DESC, idx, Z DESC) AS rn FROM finite) t WHERE rn = 1),
+linked AS (
+  SELECT f.cpg, CASE WHEN p.r * p.r = 1 THEN CASE WHEN f.Z = p.r * t.lead_z THEN 0e0 ELSE 'Infinity'::DOUBLE END
+                     ELSE power(f.Z - p.r * t.lead_z, 2) / (1 - p.r * p.r) END AS t
+  FROM finite f JOIN top t ON f.cpg = t.cpg AND f.idx <> t.lead_idx
+  JOIN ld_pairs p ON p.i = least(f.idx, t.lead_idx) AND p.j = greatest(f.idx, t.lead_idx) AND p.r * p.r > 0.6)
+SELECT t.cpg, t.lead_idx, count(l.t) AS linked, count(*) FILTER (WHERE l.t > 15.1367) AS outliers, max(l.t) AS max_t
+FROM top t LEFT JOIN linked l ON t.cpg = l.cpg GROUP BY t.cpg, t.lead_idx"""
+
+
 def region_finemap(spark: SparkSession, root: str) -> DataFrame:
     """Fine-mapping grouped by merged regions, cut into runs of at most 25 traits.
 

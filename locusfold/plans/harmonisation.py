@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import harmonise as H
+from ..session import work_path
 from .inputs import CLEAN_ROWS_CTE, MATCHED_CTE, REQUESTED_CTE, WINDOW_CTE, Inputs
+from .jobs import prepare_loci_job, read_loci
 
 _HARMONISED = ("cpg, snp, beta_a1, se, pval, samplesize, allele1, allele2, AF, significant, pos, chr, Z, "
                "idx, flipped")
@@ -40,8 +42,8 @@ MATCH_FLIPPED_SQL = "WITH " + MATCHED_CTE + f"\nSELECT {_HARMONISED} FROM flp"
 
 
 def prepare_loci(spark: SparkSession, root: str) -> DataFrame:
-    """The harmonised locus table (forward or else flipped matches)."""
-    return Inputs(spark, root).matched
+    """The harmonised locus table (forward or else flipped matches), as its job writes it beside the trait reports."""
+    return read_loci(spark, prepare_loci_job(Inputs(spark, root), work_path(spark, "loci"))["loci"])
 
 
 PREPARE_LOCI_SQL = "WITH " + MATCHED_CTE + f"\nSELECT {_HARMONISED} FROM matched"

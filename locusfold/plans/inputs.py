@@ -28,15 +28,17 @@ class Inputs:
 
     ``clean_path`` and ``profile_path`` name a cleaned table and a trait
     profile written earlier (by ``jobs.clean_job``); when given, the derived
-    tables start from them instead of from the raw association rows.
+    tables start from them instead of from the raw association rows. ``traits``
+    (a ``cpg`` column) limits the association rows to its ids.
     """
 
     def __init__(self, spark: SparkSession, root: str, clean_path: str | None = None,
-                 profile_path: str | None = None):
+                 profile_path: str | None = None, traits: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.clean_path = clean_path
         self.profile_path = profile_path
+        self.traits = traits
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -44,7 +46,8 @@ class Inputs:
     # -- input tables -----------------------------------------------------
     @property
     def assoc(self) -> DataFrame:
-        return S.read_associations(self.spark, self.path("assoc_raw"))
+        rows = S.read_associations(self.spark, self.path("assoc_raw"))
+        return rows if self.traits is None else rows.join(self.traits, "cpg", "left_semi")
 
     @property
     def assoc_full(self) -> DataFrame:
@@ -74,6 +77,14 @@ class Inputs:
     def result_files(self) -> DataFrame:
         return S.read_result_files(self.spark, self.path("finemap_files"))
 
+    @property
+    def locus_scores(self) -> DataFrame:
+        return S.read_locus_scores(self.spark, self.path("locus_scores"))
+
+    @property
+    def locus_ld(self) -> DataFrame:
+        return S.read_ld(self.spark, self.path("locus_ld"))
+
     # -- derived tables ---------------------------------------------------
     @property
     def requested_ids(self) -> DataFrame:
@@ -92,15 +103,25 @@ class Inputs:
         """Per trait id: significant (any raw row below the genome-wide threshold)."""
         if self.profile_path:
             return self.spark.read.parquet(self.profile_path).select("cpg", "significant")
-        return C.significance_by_trait(self.assoc).select("cpg", "significant")
+        return self.facts.select("cpg", "significant")
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """Per trait id: significant and its least usable p-value, saved once under the checkpoint folder."""
+        checkpoint_root(self.spark)
+        return C.trait_facts(self.assoc).checkpoint()
 
     @cached_property
     def lead(self) -> DataFrame:
-        return L.lead_snp(self.clean)
+        """The lead of every significant trait, one row each, saved once as ``facts`` are."""
+        if self.clean_path:
+            return L.lead_snp(self.clean)
+        return L.lead_snp(C.candidate_rows(self.assoc), self.facts.filter("significant")).checkpoint()
 
     @cached_property
     def window(self) -> DataFrame:
-        return L.locus_window(self.clean, self.lead)
+        # Only significant traits have a lead, so their rows need no other check.
+        return L.locus_window(self.clean if self.clean_path else C.candidate_rows(self.assoc), self.lead)
 
     @cached_property
     def matched(self) -> DataFrame:

@@ -10,16 +10,19 @@ the last written table, not from the raw input).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..operators import clean as C
 from ..operators import finemap as FM
 from ..operators import harmonise as H
 from ..operators import locus as L
 from ..operators import results as R
-from ..session import work_path
+from ..session import checkpoint_root, work_path
 from ..sources import sinks
 from ..sources import tables as S
 from .inputs import Inputs
@@ -74,6 +77,11 @@ def split_by_trait_job(clean: DataFrame, out_path: str, buckets: int = 64) -> Da
             .select("cpg", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")))
 
 
+def read_loci(spark: SparkSession, path: str) -> DataFrame:
+    """Harmonised rows as ``prepare_loci_job`` wrote them; where no row matched there is no file to tell the schema."""
+    return spark.read.schema(schemas.HARMONISED).parquet(path).select(*schemas.HARMONISED_COLUMNS)
+
+
 def prepare_loci_job(inputs: Inputs, out_dir: str, af_source: str = "study") -> dict:
     """Lead, window and harmonisation for every significant trait.
 
@@ -82,9 +90,9 @@ def prepare_loci_job(inputs: Inputs, out_dir: str, af_source: str = "study") ->
     """
     matched = H.harmonise(inputs.window, inputs.panel, af_source=af_source)
     sinks.write_by_trait(matched, f"{out_dir}/loci", sort_cols=("cpg", "idx"))
-    loci = inputs.spark.read.parquet(f"{out_dir}/loci").drop("trait_bucket")
+    loci = read_loci(inputs.spark, f"{out_dir}/loci")
     sinks.write_table(H.match_report(inputs.window, inputs.panel), f"{out_dir}/match_report")
-    requested = inputs.clean.select("cpg").distinct()
+    requested = inputs.significance.filter("significant").select("cpg")
     sinks.write_table(H.prep_status(requested, inputs.significance, inputs.lead, loci), f"{out_dir}/prep_status")
     return {"loci": f"{out_dir}/loci", "match_report": f"{out_dir}/match_report",
             "prep_status": f"{out_dir}/prep_status"}
@@ -116,6 +124,91 @@ def merge_job(files: DataFrame, out_path: str, on_invalid: str = "reject") -> Da
     return R.merge_report(files)
 
 
+def load_associations_job(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
+    """Write the typed table of a delivery of association CSV files; return it read back."""
+    sinks.write_table(S.read_associations(spark, folder, fmt="csv", keep_unused=True), out_path)
+    return spark.read.parquet(out_path)
+
+
+def merge_csv_job(spark: SparkSession, folder: str, out_dir: str, pattern: str = "*.csv") -> dict:
+    """Merge the result CSV files of ``folder`` whose name matches ``pattern``.
+
+    Writes ``merged`` and ``file_check`` (file_name, rows and the problem of each
+    rejected file). Raises when no file matches or none is left.
+    """
+    sinks.write_table(S.read_result_csv_folder(spark, folder, pattern), f"{out_dir}/read")
+    files = spark.read.parquet(f"{out_dir}/read")
+    sinks.write_table(R.csv_file_check(files), f"{out_dir}/file_check")
+    check = spark.read.parquet(f"{out_dir}/file_check")
+    totals = check.agg(F.count(F.lit(1)).alias("files"), F.count_if(F.col("problem") == "OK").alias("merged"),
+                       F.coalesce(F.sum(F.when(F.col("problem") == "OK", F.col("rows"))), F.lit(0)).alias("rows")).first()
+    if not totals["merged"]:
+        raise ValueError(f"none of {totals['files']} files named {pattern} in {folder} can be merged")
+    sinks.write_table(R.rows_of_valid(files, check), f"{out_dir}/merged")
+    return {"merged": f"{out_dir}/merged", "file_check": f"{out_dir}/file_check",
+            "files_merged": totals["merged"], "rows_merged": totals["rows"]}
+
+
+REQUEST_LOG = "ts timestamp, cpg string, status string, rows bigint, run string"
+
+
+def request_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines of ``finemap_requested_job``: one per trait and attempt."""
+    try:
+        return spark.read.schema(REQUEST_LOG).parquet(f"{out_dir}/status_log")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], REQUEST_LOG)
+
+
+def requested_results(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Result rows of all finished traits; rows of a run that stopped before it logged a trait don't count."""
+    finished = request_log(spark, out_dir).filter("status = 'SUCCESS'").select("run", "cpg")
+    return spark.read.parquet(f"{out_dir}/results").join(finished, ["run", "cpg"], "left_semi").drop("run")
+
+
+def finemap_requested_job(spark: SparkSession, root: str, out_dir: str, **model) -> DataFrame:
+    """Fit the requested traits that have no result yet; return cpg, status and rows of every requested id.
+
+    A trait has a result when ``finemap_files`` names its file or an earlier call with
+    the same ``out_dir`` finished it: it is SKIPPED. Each call adds its result rows in
+    a folder of its own and then a log line for each trait that it attempted. The line
+    is what makes a trait finished, so a call that was stopped leaves nothing half done:
+    the next one fits again what has no line.
+    """
+    t = Inputs(spark, root)
+    in_files = (t.result_files.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
+                .select(R.name_id().alias("cpg"), "rows").filter("cpg is not null"))
+    in_log = request_log(spark, out_dir).filter("status = 'SUCCESS'").select("cpg", "rows")
+    done = in_files.unionByName(in_log.join(in_files, "cpg", "left_anti"))
+    checkpoint_root(spark)
+    # Saved before anything is written, as the log tells what is done.
+    known = t.requested_ids.join(done, "cpg", "left").checkpoint()
+    pending = known.filter("rows is null").select("cpg")
+
+    todo = Inputs(spark, root, traits=pending)
+    loci = todo.matched_checkpoint
+    ready = H.prep_status(pending, todo.significance, todo.lead, loci).checkpoint()
+    run = uuid.uuid4().hex
+    fit_path = f"{out_dir}/fits/run={run}"
+    sinks.write_table(FM.fit_susie(loci, todo.ld, **model), fit_path)
+    fit = spark.read.parquet(fit_path)
+    result_path = f"{out_dir}/results/run={run}"
+    sinks.write_table(FM.results_from_fit(fit, loci, model.get("on_duplicate", "fail")), result_path)
+    rows = spark.read.parquet(result_path).groupBy("cpg").agg(F.count(F.lit(1)).alias("rows"))
+    now = dt.datetime.now(dt.timezone.utc)
+    lines = (ready.join(FM.status_from_fit(fit).select("cpg", F.col("status").alias("fitted")), "cpg", "left").join(rows, "cpg", "left")
+             .select(F.lit(now).alias("ts"), "cpg", F.coalesce("fitted", "status").alias("status"),
+                     F.coalesce("rows", F.lit(0)).alias("rows"), F.lit(run).alias("run")))
+    sinks.write_table(lines, f"{out_dir}/status_log", mode="append")
+
+    attempted = request_log(spark, out_dir).filter(F.col("run") == run)
+    short = F.when(F.col("status").startswith("FAILED"), "FAILED").otherwise(F.col("status"))
+    return (known.filter("rows is not null").select("cpg", F.lit("SKIPPED").alias("status"), "rows")
+            .unionByName(attempted.select("cpg", short.alias("status"), "rows")))
+
+
 def run_pipeline(spark: SparkSession, root: str, out_dir: str | None = None, batched: bool = True,
                  **model) -> dict:
     """Clean, prepare loci and fine-map the tables under ``root`` into ``out_dir``."""
@@ -125,7 +218,7 @@ def run_pipeline(spark: SparkSession, root: str, out_dir: str | None = None, bat
     # Later steps start from the written cleaned table and profile, not the raw rows.
     t = Inputs(spark, root, clean_path=paths["clean"], profile_path=paths["profile"])
     prep = prepare_loci_job(t, f"{out_dir}/prepare")
-    loci = spark.read.parquet(prep["loci"]).drop("trait_bucket")
+    loci = read_loci(spark, prep["loci"])
     batches = L.genomic_batches(t.lead, 25) if batched else None
     fm = finemap_job(spark, loci, t.ld, f"{out_dir}/finemap", batches=batches, **model)
     return {**paths, **prep, **fm}

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import results as R
+from ..session import work_path
 from .inputs import Inputs
+from .jobs import merge_job
 
 _FILES = r"""
 files AS (
@@ -30,8 +32,10 @@ RESULT_FILE_CHECK_SQL = "WITH " + _FILES + "\nSELECT file_name, matches, name_id
 
 
 def merge_results(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of all valid result files, stacked."""
-    return R.merge_results(Inputs(spark, root).result_files)
+    """Rows of all valid result files, stacked, as the merging job writes them."""
+    out = work_path(spark, "merged")
+    merge_job(Inputs(spark, root).result_files, out)
+    return spark.read.parquet(out)
 
 
 MERGE_RESULTS_SQL = "WITH " + _FILES + """
@@ -51,6 +55,20 @@ SELECT count(*) AS files_seen, count(*) FILTER (WHERE matches) AS files_counted,
 FROM checked"""
 
 
+def trait_colocalisation(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of fine-mapped traits with common variants and the probability that they share a causal one."""
+    return R.colocalisation(Inputs(spark, root).result_files)
+
+
+TRAIT_COLOCALISATION_SQL = "WITH " + _FILES + """,
+best AS (
+  SELECT c.name_id AS cpg, f.idx, max(CASE WHEN f.pip IS NULL OR isnan(f.pip) THEN 0 ELSE f.pip END) AS pip
+  FROM finemap_files f JOIN checked c ON f.file_name = c.file_name AND c.problem = 'OK' GROUP BY c.name_id, f.idx)
+SELECT a.cpg AS cpg_a, b.cpg AS cpg_b, count(*) AS shared, sum(a.pip * b.pip) AS clpp,
+       arg_min(a.idx, (-a.pip * b.pip, a.idx)) AS top_idx
+FROM best a JOIN best b ON a.idx = b.idx AND a.cpg < b.cpg GROUP BY a.cpg, b.cpg"""
+
+
 def completed_from_files(spark: SparkSession, root: str) -> DataFrame:
     """Traits that already have a result file, by file name."""
     return R.completed_from_files(Inputs(spark, root).result_files)

@@ -69,6 +69,13 @@ LD_PAIRS = T.StructType([
     T.StructField("r", T.DoubleType()),
 ])
 
+LOCUS_SCORES = T.StructType([
+    T.StructField("idx", T.LongType()),
+    T.StructField("cpg", T.StringType()),
+    T.StructField("Z", T.DoubleType()),
+    T.StructField("samplesize", T.LongType()),
+])
+
 TRAIT_REQUESTS = T.StructType([T.StructField("cpg", T.StringType())])
 
 RUN_LOG = T.StructType([

@@ -26,7 +26,7 @@ FURTHER_COLUMNS = 64
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema, required: tuple[str, ...], pattern: str | None = None) -> DataFrame:
-    """``file_name`` and the columns of ``schema`` from CSV files, each read by its own header line.
+    """``file_name``, ``header`` and the columns of ``schema`` from CSV files, each read by its own header line.
 
     Files may order their columns differently, have further ones (ignored) and
     lack some (null). A file without a ``required`` column is an error that names
@@ -47,7 +47,7 @@ def read_csv_by_name(spark: SparkSession, path: str, schema, required: tuple[str
         is_row = F.when(F.array_position("header", F.lit(name)) == 0, missing).otherwise(is_row)
     wide = F.when(F.col("line")[width - 1].isNotNull(), F.raise_error(F.concat(F.lit("too many columns in "), F.col("path"))).cast("boolean"))
     values = [F.get("line", F.array_position("header", F.lit(f.name)).cast("int") - 1).try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    return lines.filter(wide.otherwise(is_row)).select("file_name", *values)
+    return lines.filter(wide.otherwise(is_row)).select("file_name", "header", *values)
 
 
 def read_associations(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -58,7 +58,7 @@ def read_associations(spark: SparkSession, path: str, fmt: str = "parquet",
     ``keep_unused``; with Parquet the scan then never reads them.
     """
     if fmt == "csv":
-        df = read_csv_by_name(spark, path, schemas.ASSOC_RAW, ("cpg", "snp", "beta_a1", "se", "pval")).drop("file_name")
+        df = read_csv_by_name(spark, path, schemas.ASSOC_RAW, ("cpg", "snp", "beta_a1", "se", "pval")).drop("file_name", "header")
     else:
         df = _read(spark, path, schemas.ASSOC_RAW, fmt)
     if not keep_unused:
@@ -76,6 +76,11 @@ def read_ld(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.LD_PAIRS)
 
 
+def read_locus_scores(spark: SparkSession, path: str) -> DataFrame:
+    """Harmonised z-scores of self-contained loci: idx, cpg, Z, samplesize."""
+    return _read(spark, path, schemas.LOCUS_SCORES)
+
+
 def read_trait_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Requested trait ids, one per line: a Parquet ``cpg`` column or a text file."""
     if fmt == "text":
@@ -104,12 +109,10 @@ def read_result_files(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.RESULT_FILES)
 
 
-def read_result_csv_folder(spark: SparkSession, folder: str,
-                           pattern: str = "*_susie.csv") -> DataFrame:
-    """Per-trait result CSV files of a folder, stacked, with the source file name.
+def read_result_csv_folder(spark: SparkSession, folder: str, pattern: str = "*_susie.csv") -> DataFrame:
+    """Per-trait result CSV files of a folder, stacked, with each row's ``file_name`` and its file's ``header``.
 
-    Files are matched by ``pattern`` (a glob on the file name). The CSV
-    source is lazy and an unmatched glob reads nothing silently, so the
-    caller decides what an empty result means.
+    Files are matched by ``pattern`` (a glob on the file name). A pattern that matches
+    nothing gives no rows; ``results.csv_file_check`` tells files without a ``cpg`` column.
     """
-    return read_csv_by_name(spark, folder, schemas.RESULT, ("cpg",), pattern)
+    return read_csv_by_name(spark, folder, schemas.RESULT, (), pattern)

@@ -1,71 +1,42 @@
 """Live trait status from the worker log, read as a stream.
 
-Exact repeated lines are dropped (streaming de-duplication keyed by the
-whole line), then each trait keeps its latest line by timestamp (ties:
-greatest status text) and its count of distinct lines. A late line with an
-older timestamp updates the count but never the status. Each trigger writes
-the full current table to a new versioned folder, so a replayed batch after
-a restart rewrites its own version and nothing is counted twice; readers
-take the newest complete version.
+The stream appends each arriving line to an exactly-once file sink and keeps no
+state, so its work per trigger is that of the new lines alone and a restart
+neither loses nor repeats any. The current status is an aggregate over the sink:
+exact repeats count once, and a late line never replaces a newer one.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import schemas
+from ..operators.runs import latest_status
 
 
-def current_status(lines: DataFrame) -> DataFrame:
-    """Per trait: latest ts and its status, and distinct line count (batch or stream)."""
-    return (lines.dropDuplicates(["ts", "cpg", "status"])
-            .groupBy("cpg")
-            .agg(F.max(F.struct("ts", "status")).alias("_l"), F.count(F.lit(1)).alias("attempts"))
-            .select("cpg", F.col("_l.ts").alias("ts"), F.col("_l.status").alias("status"), "attempts"))
-
-
-def start_status_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+def start_status_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                         max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the status stream over log files under ``source``; returns the StreamingQuery."""
     reader = spark.readStream.schema(schemas.RUN_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    table = current_status(reader.parquet(source))
-
-    def write_version(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/version={batch_id:012d}")
-
-    writer = (table.writeStream.outputMode("complete").foreachBatch(write_version)
-              .option("checkpointLocation", checkpoint))
+    writer = (reader.parquet(source).writeStream.format("parquet")
+              .option("path", sink).option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def latest_version(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest complete status table written by the stream."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = path.getFileSystem(conf)
-    versions = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if re.fullmatch(r"version=\d+", name) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            versions.append(name)
-    if not versions:
-        raise FileNotFoundError(f"no status version under {out_dir}")
-    return spark.read.parquet(f"{out_dir}/{max(versions)}").select("cpg", "ts", "status", "attempts")
+def current_status(spark: SparkSession, sink: str) -> DataFrame:
+    """Per trait: its latest line's ts and status, and its distinct lines, of all that the stream has committed."""
+    return latest_status(spark.read.schema(schemas.RUN_LOG).parquet(sink))
 
 
 def run_status_stream(spark: SparkSession, source: str, out_dir: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every log file now under ``source`` and return the current status table."""
-    q = start_status_stream(spark, source, f"{out_dir}/status", f"{out_dir}/_checkpoint",
+    q = start_status_stream(spark, source, f"{out_dir}/lines", f"{out_dir}/_checkpoint",
                             max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-    return latest_version(spark, f"{out_dir}/status")
+    return current_status(spark, f"{out_dir}/lines")

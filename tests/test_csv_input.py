@@ -33,8 +33,8 @@ def test_columns_are_taken_by_name(spark):
 def test_a_missing_column_is_named(spark):
     with pytest.raises(Exception, match="no column se in"):
         S.read_associations(spark, _write("cpg,snp,beta_a1,pval\ncg1,chr1:5:SNP,1,0.5\n"), "csv").collect()
-    with pytest.raises(Exception, match="no column cpg in"):
-        S.read_result_csv_folder(spark, _write("snp,pip\nchr1:5:SNP,0.5\n", "cg1_susie.csv.gz"), "*_susie.csv.gz").collect()
+    lacking = S.read_result_csv_folder(spark, _write("snp,pip\nchr1:5:SNP,0.5\n", "cg1_susie.csv.gz"), "*_susie.csv.gz")
+    assert [(r.cpg, r.pip, r.header[:2]) for r in lacking.collect()] == [(None, 0.5, ["snp", "pip"])]
 
 
 def test_mhc_rows_are_found_by_the_second_part(spark):

@@ -83,7 +83,7 @@ def _trait(cpg, p, seed, n=4000.0, z_scale=1.0):
 
 def test_each_trait_gets_its_status():
     # Made-up traits: an ordinary one, one with few variants, no LD, no sample size, a non-finite z.
-    params = dict(L=8, prior_variance=0.2, estimate_prior_variance=True, tol=1e-3, max_iter=None, coverage=0.95, min_abs_corr=0.5)
+    params = dict(L=8, prior_variance=0.2, estimate_prior_variance=True, tol=1e-3, max_iter=None, pip_tol=None, coverage=0.95, min_abs_corr=0.5)
     none = np.zeros(0, np.int64)
     bad = _trait("h", 10, 8)
     bad[2][3] = np.inf

@@ -94,3 +94,43 @@ def test_clean_job_tables_equal_the_queries_from_raw_rows(spark, data_dir):
     profile = spark.read.parquet(res["profile"])
     assert profile.count() == profile.select("cpg").distinct().count()
     assert _rows(written.matched) == _rows(raw.matched)
+
+
+def test_requested_traits_resume_without_loss_or_repeats(spark, data_dir):
+    source = os.path.join(data_dir, "odd")
+    root, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for name in ("assoc_raw", "panel_variants", "ld_pairs", "finemap_files"):
+        os.symlink(f"{source}/{name}.parquet", f"{root}/{name}.parquet")
+    requests = Inputs(spark, source).requested_ids
+    # The first call gets half of the ids; the second gets all of them.
+    requests.filter("crc32(cpg) % 2 = 0").write.parquet(f"{root}/trait_requests.parquet")
+    first = {r.cpg: r for r in jobs.finemap_requested_job(spark, root, out, max_iter=5).collect()}
+    before = _rows(jobs.requested_results(spark, out))
+    # Rows of a call that stopped before it logged them.
+    spark.read.parquet(f"{out}/results").drop("run").write.parquet(f"{out}/results/run=stopped")
+    requests.write.mode("overwrite").parquet(f"{root}/trait_requests.parquet")
+    second = {r.cpg: r for r in jobs.finemap_requested_job(spark, root, out, max_iter=5).collect()}
+    assert set(second) == {r.cpg for r in requests.collect()}
+    fitted = {c for c, r in first.items() if r.status == "SUCCESS"}
+    assert fitted and all(second[c].status == "SKIPPED" and second[c].rows == first[c].rows for c in fitted)
+    results = jobs.requested_results(spark, out)
+    assert set(before) <= set(_rows(results))
+    counts = {r.cpg: r["count"] for r in results.groupBy("cpg").count().collect()}
+    assert counts == {c: r.rows for c, r in {**second, **{c: first[c] for c in fitted}}.items() if r.status == "SUCCESS"}
+
+
+def test_csv_files_are_merged_by_pattern_and_name(spark):
+    # result files made up for the test
+    folder, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
+    for name, text in {"cg1_susie.csv": "cpg,idx,pip\ncg1,1,0.5\n", "cg2.csv": "pip,cpg,idx,note\n0.25,cg2,7,x\n,,8,\n", "cg3.csv": "idx\n1\n",
+                       "cg4.csv": "cpg\ncg4\ncg5\n", "cg6.csv": "cpg\ncg7\n", "cg8.csv.bak": "cpg\ncg8\n"}.items():
+        with open(f"{folder}/{name}", "w") as file:
+            file.write(text)
+    done = jobs.merge_csv_job(spark, folder, out)
+    merged = {(r.file_name, r.cpg, r.idx, r.pip) for r in spark.read.parquet(done["merged"]).collect()}
+    assert merged == {("cg1_susie.csv", "cg1", 1, 0.5), ("cg2.csv", "cg2", 7, 0.25), ("cg2.csv", None, 8, None)}
+    assert (done["files_merged"], done["rows_merged"]) == (2, 3)
+    problems = {r.file_name: r.problem for r in spark.read.parquet(done["file_check"]).filter("problem <> 'OK'").collect()}
+    assert problems == {"cg3.csv": "NO_ID_COLUMN", "cg4.csv": "MULTIPLE_IDS", "cg6.csv": "ID_MISMATCH"}
+    with pytest.raises(ValueError, match="can be merged"):
+        jobs.merge_csv_job(spark, folder, out, "*.tsv")

@@ -57,6 +57,6 @@ def test_status_stream_with_late_lines_and_restart(spark, data_dir):
             os.link(f"{staged}/{name}", f"{landing}/{name}")
         q = run_status.start_status_stream(spark, landing, f"{out}/status", f"{out}/ck", max_files_per_trigger=1)
         q.awaitTermination()
-    got = run_status.latest_version(spark, f"{out}/status")
+    got = run_status.current_status(spark, f"{out}/status")
     want = U.latest_status(S.read_run_log(spark, f"{root}/run_log.parquet"))
     assert _rows(got.select("cpg", "ts", "status", "attempts")) == _rows(want.select("cpg", "ts", "status", "attempts"))

@@ -122,3 +122,46 @@ def test_fit_goes_on_until_the_bound_stops_rising():
     fit = S.susie_rss(z, R, n)
     assert fit.converged and fit.elbo[-1] - fit.elbo[-2] < S.DEFAULT_TOL
     assert all(b >= a - 1e-6 for a, b in zip(fit.elbo, fit.elbo[1:]))
+
+
+def _plain_fit(z, R, n, L):
+    """The model written out plainly: prior variances by ternary search around the best of a grid."""
+    p, scale = len(z), n - 1.0
+    xty = np.sqrt(scale) * z * np.sqrt((n - 1) / (z * z + n - 2))
+    alpha, b, V, last = np.full((L, p), 1 / p), np.zeros((L, p)), np.zeros(L), np.zeros(p)
+    while True:
+        for k in range(L):
+            r = xty - scale * R @ (b.sum(axis=0) - b[k])
+
+            def factors(log_v):
+                v = np.exp(log_v)
+                return -0.5 * np.log1p(v * scale) + 0.5 * r * r / scale * v / (v + 1 / scale)
+
+            def evidence(log_v):
+                return np.log(np.mean(np.exp(factors(log_v) - factors(log_v).max()))) + factors(log_v).max()
+            grid = np.arange(-30, 15, 0.5)
+            best = grid[np.argmax([evidence(g) for g in grid])]
+            low, high = best - 0.5, best + 0.5
+            for _ in range(80):
+                a, c = low + (high - low) / 3, high - (high - low) / 3
+                low, high = (a, high) if evidence(a) < evidence(c) else (low, c)
+            V[k] = np.exp(low) if evidence(low) > 0 else 0
+            w = np.exp(factors(low) - factors(low).max()) if V[k] else np.ones(p)
+            alpha[k] = w / w.sum()
+            b[k] = alpha[k] * r / (scale + 1 / V[k]) if V[k] else 0
+        pip = 1 - np.prod(1 - alpha[V > 0], axis=0)
+        if np.max(np.abs(pip - last)) < 1e-6:
+            return pip, V
+        last = pip
+
+
+def test_fit_equals_the_plainly_written_model():
+    rng = np.random.default_rng(5)
+    for signals in ([], [3], [3, 17]):
+        x = rng.normal(size=(500, 25)).cumsum(axis=1) * 0.4 + rng.normal(size=(500, 25))
+        R = np.corrcoef(x.T)
+        z = R[:, signals].sum(axis=1) * 7 + np.linalg.cholesky(R) @ rng.normal(size=25)
+        fit = S.susie_rss(z, R, 5000, L=8, pip_tol=1e-6)
+        pip, V = _plain_fit(z, R, 5000, 8)
+        assert np.allclose(fit.pip(), pip, atol=1e-4)
+        assert np.allclose(fit.prior_variance, V, rtol=1e-2, atol=1e-8)
