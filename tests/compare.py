@@ -52,14 +52,20 @@ def _key(t):
 
 
 def compare(spark_df, root: str, sql: str, digits: int = 10):
-    """Compare as multisets; return (spark row count, duckdb row count, differences)."""
-    cols = spark_df.columns
-    a = sorted((tuple(norm(x, digits) for x in r) for r in spark_df.collect()), key=_key)
+    """Compare as multisets; return (spark row count, duckdb row count, differences).
+
+    Sums added up in another order can fall on both sides of a rounding boundary;
+    rows that agree to three more digits are equal all the same.
+    """
+    cols, rows = spark_df.columns, spark_df.collect()
     dcols, drows = duckdb_rows(root, sql)
     assert dcols == cols, (dcols, cols)
-    b = sorted((tuple(norm(x, digits) for x in r) for r in drows), key=_key)
+
+    def rounded(values, to):
+        return sorted((tuple(norm(x, to) for x in r) for r in values), key=_key)
+    a, b = rounded(rows, digits), rounded(drows, digits)
     diffs = []
-    if a != b:
+    if a != b and rounded(rows, digits + 3) != rounded(drows, digits + 3):
         ca, cb = Counter(a), Counter(b)
         diffs = [("spark_only", list((ca - cb).elements())[:4]),
                  ("duckdb_only", list((cb - ca).elements())[:4])]
