@@ -6,6 +6,11 @@ next to it, in the order in which they are expected to hold near vectors: by
 the distances to the cell's walls, ranked once for all queries. What the tables
 give is merged, and exact distances rank it.
 
+Cells hold near rows reliably only up to some distance, which follows from their
+width and is measured on random pairs. A query that lacks neighbours within that
+distance, as it lies away from the others or the table is small, is compared
+with all rows.
+
 Queries meet rows in blocks of bounded size; a block pair returns at most
 ``nearest`` rows per query, so no candidate pairs are stored or shuffled.
 """
@@ -25,6 +30,8 @@ from .tables import column, saved
 ROWS_EACH = 8_000
 QUERIES_EACH = 1_000
 SAMPLE_ROWS = 2_000
+REACH_PAIRS = 1_000
+LEAST_CHANCE = 0.95
 
 
 def probe_order(functions: int, probes: int) -> np.ndarray:
@@ -81,6 +88,23 @@ class Hashing:
         steps = np.concatenate([steps, np.zeros((len(steps), 1), np.int64)], 1)
         return own[:, None] + steps[:, self.order].sum(2)
 
+    def reach(self, seed: int) -> float:
+        """The distance up to which a row is found with a chance of at least ``LEAST_CHANCE``."""
+        rng = np.random.default_rng(seed)
+        tables, dimensions, _ = self.directions.shape
+        start, way = rng.normal(size=(2, REACH_PAIRS, dimensions))
+        start *= 10 * self.width  # far apart, so that places within cells are even
+        way *= self.width / np.linalg.norm(way, axis=1, keepdims=True)
+        probed = [self.probed(start, t) for t in range(tables)]
+        reached = 0.0
+        for share in np.arange(1, 65) / 32:
+            cells = [self.cells(start + share * way, t)[0] for t in range(tables)]
+            found = np.any([(p == c[:, None]).any(1) for p, c in zip(probed, cells)], axis=0)
+            if found.mean() < LEAST_CHANCE:
+                break
+            reached = share * self.width
+        return float(reached)
+
 
 def usable(vector: Column) -> Column:
     """Neither null nor zero, and every component a finite number."""
@@ -97,6 +121,7 @@ def search(vectors: DataFrame, is_query: Column, nearest: int = 10, tables: int
     are estimated from at most ``SAMPLE_ROWS`` rows chosen by a hash of their id.
     Vectors that are null, zero, not finite or of another length than the
     sample's commonest take no part. Every other row is hashed and can be found.
+    A query gets fewer than ``nearest`` rows only if there are no more.
 
     Returns query_id, rank (from 1), vec_id and score (the distance, in double
     precision), ties to the smaller vec_id. A row never finds rows with its own id.
@@ -110,6 +135,7 @@ def search(vectors: DataFrame, is_query: Column, nearest: int = 10, tables: int
     sample = np.array([v for v in taken if len(v) == size]).reshape(-1, size)
     spread = float(np.sqrt(sample.var(0).sum())) if len(sample) > 1 else 0.0
     hashing = Hashing.drawn(size, cell * spread or 1.0, tables, functions, probes, seed)
+    reach = hashing.reach(seed)
     rows = saved(rows.filter(F.size("v") == size), "vectors")
     counts = rows.agg(F.count("*"), F.count_if("asks")).first()
     row_blocks, query_blocks = max(1, -(-counts[0] // ROWS_EACH)), max(1, -(-counts[1] // QUERIES_EACH))
@@ -139,16 +165,23 @@ def search(vectors: DataFrame, is_query: Column, nearest: int = 10, tables: int
                 hit[query, place[query, probe]] = True
                 near |= hit[:, at]
             ids, norms = np.array(names.to_pylist()), (x * x).sum(1)
-            for row, query_id in enumerate(queries["id"].to_pylist()):
-                some = np.flatnonzero(near[row] & (ids != query_id))
-                rough = norms[some] - 2 * (x[some] @ asked[row])
+
+            def ranked(some: np.ndarray, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                rough = norms[some] - 2 * (x[some] @ vector)
                 if len(some) > nearest:
                     # Keeps all that rounding could place among the nearest.
                     slack = 1e-9 * (norms[some].max() + norms.max())
                     some = some[rough <= np.partition(rough, nearest - 1)[nearest - 1] + slack]
-                exact = np.sqrt(((x[some] - asked[row]) ** 2).sum(1))
+                exact = np.sqrt(((x[some] - vector) ** 2).sum(1))
                 best = np.lexsort((ids[some], exact))[:nearest]
-                found += [(query_id, ids[some[i]].item(), float(exact[i])) for i in best]
+                return some[best], exact[best]
+
+            for row, query_id in enumerate(queries["id"].to_pylist()):
+                others = ids != query_id
+                best, exact = ranked(np.flatnonzero(near[row] & others), asked[row])
+                if len(best) < nearest or exact[-1] > reach:
+                    best, exact = ranked(np.flatnonzero(others), asked[row])
+                found += [(query_id, ids[i].item(), float(d)) for i, d in zip(best, exact)]
         columns = list(zip(*found)) or [[], [], []]
         return pa.table([pa.array(columns[0], queries["id"].type), pa.array(columns[1], table["id"].type),
                          pa.array(columns[2], pa.float64())], names=["query_id", "vec_id", "score"])

@@ -58,10 +58,25 @@ def test_neighbours_recall_and_order(spark):
         hits += len({v for _, v in near} & set(np.argsort(exact, kind="stable")[:10].tolist()))
     assert hits / (10 * len(found)) >= 0.9
     few = neighbours.search(vectors.filter("vec_id < 4"), F.col("vec_id") == 0).collect()
-    assert len(few) <= 3
+    assert {r.vec_id for r in few} == {1, 2, 3} and len(few) == 3
     assert neighbours.search(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_of_outlying_queries(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(1500, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[:60] *= np.repeat([2, 3, 30], 20)[:, None]
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = defaultdict(set)
+    for r in neighbours.search(vectors, F.col("vec_id") < 60).collect():
+        found[r.query_id].add(r.vec_id)
+    assert all(len(found[query]) == 10 for query in range(60))
+    for some in (range(20), range(20, 40), range(40, 60)):
+        hits = [len(found[q] & set(np.argsort(np.linalg.norm(x - x[q], axis=1))[1:11].tolist())) for q in some]
+        assert np.mean(hits) >= 9
+
+
 def test_probe_order_is_by_score_without_contradictions():
     order = neighbours.probe_order(4, 40)
     assert order[0].tolist() == [8] * order.shape[1] and len({tuple(r) for r in order.tolist()}) == 40
