@@ -101,13 +101,15 @@ def mix(docs: DataFrame, size: Column, weights: list[float], schedules: dict[flo
     if places.count() <= BROADCAST_ROWS:
         places = F.broadcast(places)
 
+    # A source without words has target 0; its places are null and none of its documents is drawn.
     # A copy stands where its middle lies; documents of one bucket spread over the bucket's words by their hash.
     spread = F.pmod(F.floor(F.col("h") / BUCKETS), F.lit(1 << 20)) / F.lit(float(1 << 20))
     middle = F.col("before") + spread * (F.col("words") - F.col("size")) + F.col("size") / 2
     copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(int(-(-most // 1)) - 1)), lambda k: F.struct(
-        k.alias("copy"), ((k * F.col("source_size") + F.col("middle")) / F.col("target")).alias("met"))), lambda c: c["met"] < 1)
+        k.alias("copy"), F.try_divide(k * F.col("source_size") + F.col("middle"), F.col("target")).alias("met"))), lambda c: c["met"] < 1)
     drawn = (rows.join(places, ["s", "no_s", "bucket"]).withColumn("middle", middle)
                  .select("doc", "size", "source_size", "target", "knots", "h", F.explode_outer(copies).alias("c")))
-    timed = drawn.select("doc", "size", "source_size", "target", "c.copy", _time(F.col("c.met"), F.col("knots")).alias("time"), "h")
+    time = F.when(F.col("c").isNotNull(), _time(F.col("c.met"), F.col("knots")))
+    timed = drawn.select("doc", "size", "source_size", "target", "c.copy", time.alias("time"), "h")
     order = [F.col("time").asc_nulls_last(), F.col("h")]
     return timed.repartitionByRange(*order).sortWithinPartitions(*order).drop("h")

@@ -35,6 +35,14 @@ def test_mix_meets_targets_in_time_order(spark):
     assert mixing.mix(docs.limit(0), F.col("n"), [1]).count() == 0
 
 
+def test_source_without_words_is_not_drawn(spark):
+    docs = spark.createDataFrame([(1, "empty", ""), (2, "empty", None), (3, "full", "a b c"), (4, "full", "")],
+                                 "doc_id int, source string, text string")
+    rows = mixing.mix(docs, mixing.word_count(F.col("text")), [5, 2, 1]).collect()
+    assert {(r.doc.doc_id, r.target, r.copy, r.time) for r in rows if r.doc.source == "empty"} == {(1, 0, None, None), (2, 0, None, None)}
+    assert {r.doc.doc_id for r in rows if r.copy is not None} == {3, 4}
+
+
 def test_word_count(spark):
     texts = spark.createDataFrame([(None, 0), ("", 0), (" \n", 0), (" a\x0bb  c d ", 3)], "text string, n int")
     assert all(r.n == r.found for r in texts.withColumn("found", mixing.word_count(F.col("text"))).collect())
