@@ -30,9 +30,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every near-duplicate group: that with the smallest id."""
-    first = simhash.groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """One document of every near-duplicate group: that with the smallest id, null ids last.
+
+    Ids may be null or repeated: rows are told apart by id and text.
+    """
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", digest.alias("digest")).alias("key")
+    groups = simhash.groups(docs.select(key, "text"), id_col="key")
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(key, F.struct("*").alias("doc"))
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -23,3 +23,11 @@ def test_stages_hand_on_documents(spark, data_dir):
         if name == "near duplicates":
             assert docs.count() == docs.select("text").distinct().count()
     assert corpus_pipeline.run(spark, folder).count() >= docs.count()
+
+
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    texts = ["the red fox runs over the hill at night", "nine ships sail west in heavy rain today", "", "we bake bread with rye and salt each week"]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[0]), (5, texts[2]), (5, texts[3]), (5, texts[3]), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert len(kept) == 4 and {(r.doc_id, r.text) for r in kept} == {(7, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3])}
