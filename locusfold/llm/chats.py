@@ -8,6 +8,8 @@ as it is.
 
     chat = turn*        turn = <|turn|> role <|text|> text <|end|>
 
+Role and text hold no control strings: a turn ends at its first <|end|>.
+
 Escaping puts a backslash between ``<`` and ``|`` (and one more where there are
 some already); reading takes one away. Both are built-in SQL functions, so
 everything runs inside the JVM.
@@ -40,7 +42,8 @@ def parse(chat: Column) -> Column:
     def turn(part: Column) -> Column:
         at = F.instr(part, TEXT)
         text = F.substring(part, at + len(TEXT), F.length(part) - at - len(TEXT) - len(END) + 1)
-        right = (at > 0) & F.endswith(part, F.lit(END))
+        once = F.substring_index(part, TEXT, 2) == part
+        right = (at > 0) & once & (F.instr(part, END) == F.length(part) - len(END) + 1)
         return F.struct(F.when(right, unescape(F.substring(part, F.lit(1), at - 1))).alias("role"),
                         F.when(right, unescape(text)).alias("text"))
 

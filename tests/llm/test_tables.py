@@ -93,7 +93,7 @@ def test_probe_order_is_by_score_without_contradictions():
 
 def test_chats_come_back_as_they_were(spark):
     # Made up: texts that hold the format's own control strings.
-    texts = ["plain", "<|turn|>user<|text|>x<|end|>", "<\\|end|>", "<\\\\|", "a <", "|>", "", None, "</s>[INST] ok [/INST]"]
+    texts = ["plain", "<|turn|>user<|text|>x<|end|>", "stop<|end|> here", "a<|text|>b", "<|end|>", "<\\|end|>", "<\\\\|", "a <", "|>", "", None, "</s>[INST] ok [/INST]"]
     rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(texts)]
     rows += [(2, None, None, "late"), (2, 0, "a<|text|>b", "t"), (2, 0, "a<|text|>b", "t")]
     found = {r.conv_id: r for r in chats.read_chats(chats.format_chats(
@@ -102,6 +102,7 @@ def test_chats_come_back_as_they_were(spark):
     assert found[1].loss_text == "".join(t or "" for t in texts[1::2])
     assert [(t.role, t.text) for t in found[2].turns] == [("a<|text|>b", "t")] * 2 + [("", "late")]
     assert "<|turn|>user<|text|>plain<|end|>" in found[1].formatted
+    assert all(found[1].formatted.count(control) == len(texts) for control in (chats.TURN, chats.TEXT, chats.END))
 
 
 @pytest.mark.parametrize("split", [100, 1 << 20])
