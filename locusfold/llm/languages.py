@@ -109,7 +109,7 @@ def _distribution(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -> Model:
     """Context trees from every row with a language and a text.
 
-    Raises ValueError when there is no such row.
+    Without such rows the model has no languages.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, list] = {}
@@ -137,7 +137,7 @@ def train(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text") -
     counts = (rows.mapInArrow(count, "lang string, gram int, n bigint")
                   .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     if counts.empty:
-        raise ValueError("no rows with a language and a text")
+        return Model([], np.zeros(SYMBOLS ** ORDER, np.int32), np.zeros((SYMBOLS, 0), np.float32))
     grams = counts["gram"].to_numpy()
     languages = sorted(counts["lang"].unique())
     contexts = np.unique(grams >> 6)
@@ -166,7 +166,7 @@ def classify(docs: DataFrame, model: Model, text_col: str = "text", keep: tuple[
 
     The score is the language's posterior probability when all are equally
     likely beforehand. A null text or one without a letter is ``und`` with score
-    0. Repeated rows are predicted each on their own; ties go to the language
+    0, and so is every text if the model has no languages. Repeated rows are predicted each on their own; ties go to the language
     that sorts first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -175,6 +175,8 @@ def classify(docs: DataFrame, model: Model, text_col: str = "text", keep: tuple[
         own = shared.value
 
         def work(texts: list[str | None]) -> list:
+            if not own.languages:
+                return [[UNKNOWN] * len(texts), np.zeros(len(texts))]
             known = np.array([text is not None and LETTER.search(text) is not None for text in texts], bool)
             bits = own.bits([text.encode() if text else b"" for text in texts])
             score = 1 / np.exp2(bits.min(1, keepdims=True) - bits).sum(1)

@@ -146,8 +146,9 @@ def test_languages_on_held_out_rows(spark, odd):
     assert len(found) == 20 and all(r.doc.lang == r.lang_pred and r.score > 0.99 for r in found)
     unknown = {r.doc.doc_id: (r.lang_pred, r.score) for r in languages.classify(odd, model).collect()}
     assert unknown[1] == unknown[2] == unknown[5] == ("und", 0.0)
-    with pytest.raises(ValueError):
-        languages.train(docs.limit(0))
+    for unlabelled in (docs.limit(0), docs.withColumn("lang", F.lit(None).cast("string"))):
+        found = languages.classify(docs, languages.train(unlabelled)).collect()
+        assert len(found) == docs.count() and {(r.lang_pred, r.score) for r in found} == {("und", 0.0)}
 
 
 def test_toxicity_chain_on_held_out_rows(spark, odd):
