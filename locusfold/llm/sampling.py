@@ -47,7 +47,8 @@ def _sample(number: int) -> Column:
     # A word that occurs once has weight 1 and so level 0.
     level = F.when(F.col("log_weight") == 0, F.lit(0).cast("bigint")).otherwise(F.floor(F.col("log_weight") / r + offset))
     value = log_c - r * (level - offset + 1)
-    word = h.bitwiseXOR(F.shiftleft(level, 7)).bitwiseAND((1 << 32) - 1)
+    # Words with large steps win more often, so the bits that choose the step would tell words apart badly.
+    word = F.shiftrightunsigned(h, STEP_BITS).bitwiseXOR(F.shiftleft(level, 7)).bitwiseAND((1 << 32) - 1)
     return F.min(F.shiftleft(((value + 64) * (1 << 23)).cast("bigint"), 32).bitwiseOR(word))
 
 

@@ -132,6 +132,14 @@ def test_fingerprints_estimate_weighted_jaccard(spark, odd):
     assert len(prints) == odd.count() and len({r.fingerprint for r in prints if r.doc_id in (1, 2, 5)}) == 1
 
 
+def test_unrelated_long_texts_share_no_samples(spark):
+    texts = spark.range(12).select(F.col("id").alias("doc_id"), F.array_join(F.transform(
+        F.sequence(F.lit(1), F.lit(10_000)), lambda i: F.concat_ws("-", "id", i)), " ").alias("text"))
+    prints = [r.fingerprint for r in sampling.fingerprints(texts, ["doc_id"]).collect()]
+    same = [a[i:i + 4] == b[i:i + 4] for n, a in enumerate(prints) for b in prints[:n] for i in range(0, 256, 4)]
+    assert np.mean(same) < 0.001
+
+
 def test_languages_on_held_out_rows(spark, odd):
     # Made-up words in two invented languages.
     rng = np.random.default_rng(2)
