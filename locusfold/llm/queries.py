@@ -1,4 +1,4 @@
-"""The operators applied to a folder of tables (``documents``, ``labels``, ``embeddings``).
+"""The operators applied to a folder of tables (``documents``, ``labels``, ``embeddings``, ``benchmark``).
 
 Every function takes the session and the folder and reads whole tables.
 """
@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import languages, matrices, mixing, neighbours, packing, simhash, toxicity
+from . import decontamination, importance, languages, lexical, matrices, mixing, neighbours, packing, simhash, toxicity
 from .tables import read
 
 SEQUENCE_TOKENS = 2048
@@ -89,3 +89,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one."""
     return neighbours.search(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words follow those of the benchmark; weight and score of all."""
+    found = importance.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by their words."""
+    return lexical.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document come from benchmark items, and from which."""
+    found = decontamination.scan(read(spark, folder, "documents"), read(spark, folder, "benchmark"), keep=["doc_id"])
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc.doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
