@@ -29,6 +29,7 @@ POLYNOMIAL = 0xEDB88320
 # Longer features are rare (runs of characters without a gap); each gets its CRC alone.
 LONGEST_COLUMNS = 256
 FEATURES_KEPT = 1_000_000
+FEATURES_AT_ONCE = 200_000
 
 
 def crc_steps() -> np.ndarray:
@@ -63,17 +64,28 @@ class Hashed(dict):
         super().__init__()
         self.buckets, self.longest, self.steps = buckets, longest, crc_steps()
 
-    def of(self, text: str | None) -> tuple[int, np.ndarray]:
-        """How many words a text has, and the bucket of each of its features."""
-        found = words(text)
-        features = found + [b" ".join(found[at:at + n]) for n in range(2, self.longest + 1) for at in range(len(found) - n + 1)]
-        new = list(set(features).difference(self))
-        if new:
-            if len(self) > FEATURES_KEPT:
-                self.clear()
-                new = list(set(features))
-            self.update(zip(new, (crc32s(new, self.steps) % self.buckets).tolist()))
-        return len(found), np.fromiter(map(self.__getitem__, features), np.int64, len(features))
+    def of(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int], np.ndarray]]:
+        """Per part of the texts, in order: the words and the features of every text, and the buckets of all features."""
+        n_words, n_features, features = [], [], []
+        for text in texts:
+            found = words(text)
+            before = len(features)
+            features += found
+            for n in range(2, self.longest + 1):
+                features += map(b" ".join, zip(*(found[at:] for at in range(n))))
+            n_words.append(len(found))
+            n_features.append(len(features) - before)
+            if len(features) >= FEATURES_AT_ONCE:
+                yield n_words, n_features, self._buckets(features)
+                n_words, n_features, features = [], [], []
+        yield n_words, n_features, self._buckets(features)
+
+    def _buckets(self, features: list[bytes]) -> np.ndarray:
+        if len(self) > FEATURES_KEPT:
+            self.clear()
+        new = [feature for feature in set(features) if feature not in self]
+        self.update(zip(new, (crc32s(new, self.steps) % self.buckets).tolist()))
+        return np.fromiter(map(self.__getitem__, features), np.int64, len(features))
 
 
 def histogram(texts: DataFrame, text_col: str = "text", longest: int = 1, buckets: int = BUCKETS) -> np.ndarray:
@@ -81,8 +93,8 @@ def histogram(texts: DataFrame, text_col: str = "text", longest: int = 1, bucket
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed, counts = Hashed(buckets, longest), np.zeros(buckets, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts += np.bincount(hashed.of(text)[1], minlength=buckets)
+            for *_, found in hashed.of(batch.column(0).to_pylist()):
+                counts += np.bincount(found, minlength=buckets)
         filled = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["bucket", "n"])
 
@@ -105,11 +117,11 @@ def weigh(docs: DataFrame, gain: np.ndarray, keep: list[str], text_col: str = "t
         hashed = Hashed(len(gain), longest)
 
         def run(texts):
-            rows = np.zeros((3, len(texts)), np.int64)
-            for place, text in enumerate(texts):
-                n_words, buckets = hashed.of(text)
-                rows[:, place] = n_words, len(buckets), gain[buckets].sum()
-            return list(rows)
+            parts = []
+            for n_words, n_features, buckets in hashed.of(texts):
+                ends, sums = np.cumsum(n_features, dtype=np.int64), np.append(0, np.cumsum(gain[buckets]))
+                parts.append([n_words, n_features, np.diff(sums[ends], prepend=0)])
+            return [np.concatenate(column).astype(np.int64) for column in zip(*parts)]
         return run
     return from_texts(docs, text_col, keep, "n_words bigint, n_features bigint, weight bigint", start)
 
