@@ -237,14 +237,15 @@ def resolve_duplicates(matched: DataFrame, policy: str = "fail") -> DataFrame:
     """What to do when two matched rows of a trait reach one panel index.
 
     ``'fail'`` keeps the rows as they are (the fit then gives the trait the
-    status DUPLICATE_IDX); ``'keep_first'`` keeps one row per (cpg, idx):
+    status DUPLICATE_IDX), and so does ``'repeat'`` (the fit then takes the variant
+    once and shares its probability among its rows); ``'keep_first'`` keeps one row per (cpg, idx):
     the forward match before a flipped one, then the smallest p-value, then
     the least id. The window runs over locus rows, bounded by the window width.
     """
-    if policy == "fail":
+    if policy in ("fail", "repeat"):
         return matched
     if policy != "keep_first":
-        raise ValueError("policy must be 'fail' or 'keep_first'")
+        raise ValueError("policy must be 'fail', 'repeat' or 'keep_first'")
     order = Window.partitionBy("cpg", "idx").orderBy(
         F.col("flipped").asc(), F.col("pval").asc_nulls_last(), F.col("snp"), F.col("beta_a1"))
     return (matched.withColumn("_rn", F.row_number().over(order))

@@ -4,14 +4,59 @@ The matrix is stored as (i, j, r) rows of its upper triangle with the
 diagonal (i <= j); absent pairs mean r = 0. Per-trait sub-matrices are cut
 with two joins (rows by ``i``, then columns by ``j``), never by building all
 member x member pairs of a trait: only stored entries are touched.
+
+The matrix can also be kept as square tiles of the full symmetric form, so that a
+locus reads a few arrays instead of very many rows. ``submatrix`` and all that builds
+on it take either form.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+TILE_SIDE = 128
+TILES = "block_row bigint, block_col bigint, values array<double>"
+
+
+def tiles(ld: DataFrame, side: int = TILE_SIDE) -> DataFrame:
+    """The full symmetric matrix cut into ``side`` x ``side`` tiles: block_row, block_col and the values row by row.
+
+    ``ld`` is an upper triangle. Tiles without a nonzero entry are absent. Entries move once, to
+    the task that fills their tile; it also turns the tile over to the other side of the diagonal.
+    """
+    def fill(key: tuple[pa.Scalar, ...], entries: pa.Table) -> pa.Table:
+        row, col = (k.as_py() for k in key)
+        tile = np.zeros((side, side))
+        a, b, r = (entries[c].to_numpy() for c in ("a", "b", "r"))
+        tile[a, b] = r
+        if row == col:
+            tile[b, a] = r
+            return pa.table({"block_row": [row], "block_col": [col], "values": [tile.ravel()]})
+        return pa.table({"block_row": [row, col], "block_col": [col, row], "values": [tile.ravel(), tile.T.ravel()]})
+
+    def block(col: str):
+        return F.floor(F.col(col) / side)
+    placed = ld.filter("r != 0").select(block("i").alias("block_row"), block("j").alias("block_col"), F.pmod("i", F.lit(side)).alias("a"),
+                                        F.pmod("j", F.lit(side)).alias("b"), "r")
+    return placed.groupBy("block_row", "block_col").applyInArrow(fill, TILES)
+
+
+def _tiled_submatrix(member_idx: DataFrame, tiled: DataFrame, group: str, side: int) -> DataFrame:
+    """``submatrix`` from tiles: each meets the members of its rows and those of its columns, block by block."""
+    places = member_idx.groupBy(group, F.floor(F.col("idx") / side).alias("block")).agg(
+        F.sort_array(F.collect_set(F.pmod("idx", F.lit(side)).cast("int"))).alias("places"))
+    rows = places.select(group, F.col("block").alias("block_row"), F.col("places").alias("a"))
+    cols = places.select(group, F.col("block").alias("block_col"), F.col("places").alias("b"))
+    met = rows.join(tiled.filter("block_row <= block_col"), "block_row").join(cols, [group, "block_col"])
+    pairs = F.flatten(F.transform("a", lambda a: F.transform("b", lambda b: F.struct(
+        (F.col("block_row") * side + a).alias("i"), (F.col("block_col") * side + b).alias("j"), F.get("values", a * side + b).alias("r")))))
+    return met.select(group, F.inline(pairs)).filter("i <= j AND r != 0")
+
+
 def members(matched: DataFrame, group: str = "cpg") -> DataFrame:
     """Distinct (group, idx) of matched locus rows."""
     return matched.select(group, "idx").distinct()
@@ -71,8 +116,13 @@ def upper_half_sums(ld: DataFrame) -> DataFrame:
             .select("i", "j", F.when(F.col("i") == F.col("j"), F.col("r")).otherwise(F.col("r") / 2).alias("r")))
 
 
-def submatrix(member_idx: DataFrame, ld: DataFrame, group: str = "cpg") -> DataFrame:
-    """Stored entries (group, i, j, r) with both i and j among the group's members."""
+def submatrix(member_idx: DataFrame, ld: DataFrame, group: str = "cpg", side: int = TILE_SIDE) -> DataFrame:
+    """Stored entries (group, i, j, r) with both i and j among the group's members.
+
+    ``ld`` holds entries or tiles; of tiles, nonzero entries come back.
+    """
+    if "values" in ld.columns:
+        return _tiled_submatrix(member_idx, ld, group, side)
     rows = member_idx.select(group, F.col("idx").alias("i"))
     cols = member_idx.select(group, F.col("idx").alias("j"))
     return (rows.join(ld, "i").join(cols, [group, "j"], "left_semi")

@@ -8,7 +8,7 @@ included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -165,3 +165,37 @@ def region_batches(lead: DataFrame, half_width: int = V.WINDOW_HALF_WIDTH,
             .select("cpg", "chr", "pos", "region_start", "region_end",
                     F.concat_ws(":", F.col("chr"), F.col("region_start").cast("string"), k.cast("string"))
                      .alias("batch")))
+
+
+# Lengths of the chromosomes of GRCh37.
+CONTIG_LENGTHS = {
+    "1": 249250621, "2": 243199373, "3": 198022430, "4": 191154276, "5": 180915260, "6": 171115067, "7": 159138663,
+    "8": 146364022, "9": 141213431, "10": 135534747, "11": 135006516, "12": 133851895, "13": 115169878, "14": 107349540,
+    "15": 102531392, "16": 90354753, "17": 81195210, "18": 78077248, "19": 59128983, "20": 63025520, "21": 48129895,
+    "22": 51304566, "X": 155270560, "Y": 59373566, "MT": 16569,
+}
+
+
+def contig_length(chrom: str = "chr") -> Column:
+    """The length of a chromosome, null if it is unknown."""
+    return F.element_at(F.create_map(*[F.lit(v) for pair in CONTIG_LENGTHS.items() for v in pair]), F.col(chrom)).cast("bigint")
+
+
+def is_invalid(chrom: str = "chr", pos: str = "pos") -> Column:
+    """Whether a locus lies on no known chromosome or outside it."""
+    return ~F.coalesce(F.col(pos).between(F.lit(1), contig_length(chrom)), F.lit(False))
+
+
+def invalid_loci(clean: DataFrame) -> DataFrame:
+    """Per chromosome of the cleaned rows: its length, distinct loci, how many are invalid, and traits that have one."""
+    loci = clean.groupBy("chr", "pos").agg(F.count(F.lit(1)).alias("rows")).groupBy("chr").agg(
+        F.count(F.lit(1)).alias("loci"), F.count_if(is_invalid()).alias("invalid"))
+    traits = clean.filter(is_invalid()).groupBy("chr").agg(F.count_distinct("cpg").alias("traits"))
+    return (loci.join(traits.withColumnRenamed("chr", "c"), F.col("chr").eqNullSafe(F.col("c")), "left")
+            .select("chr", contig_length().alias("length"), "loci", "invalid", F.coalesce("traits", F.lit(0)).cast("bigint").alias("traits")))
+
+
+def invalid_traits(window: DataFrame) -> DataFrame:
+    """Traits with an invalid locus in their window: cpg, status INVALID_LOCUS and the first such variant."""
+    return (window.filter(is_invalid()).groupBy("cpg").agg(F.min("snp").alias("snp"))
+            .select("cpg", F.lit("INVALID_LOCUS").alias("status"), "snp"))

@@ -17,7 +17,7 @@ takes one trait's arrays and returns its posterior summaries.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import count
 
 import numpy as np
@@ -32,6 +32,14 @@ DEFAULT_COVERAGE = 0.95
 DEFAULT_MIN_ABS_CORR = 0.5
 PRIOR_TOL = 1e-9
 SEARCHED_PASSES = 30
+# Correlations are stored at single precision.
+PRECISION = float(np.finfo(np.float32).eps)
+# Effects on their way to explain this many times the trait's variance fit z-scores that the matrix rules out.
+MOST_EXPLAINED = 1000
+
+
+class Contradiction(ValueError):
+    """The z-scores cannot come from the correlations, and no effects fit them best."""
 
 
 @dataclass
@@ -54,6 +62,10 @@ class SusieFit:
             return np.zeros(self.alpha.shape[1])
         return 1.0 - np.prod(1.0 - self.alpha[active], axis=0)
 
+    def shared(self, copies: np.ndarray) -> SusieFit:
+        """The fit for each of ``copies`` equal rows of every variant, which share its probability."""
+        return replace(self, alpha=self.alpha / copies)
+
     def posterior_mean(self) -> np.ndarray:
         return (self.alpha * self.mu).sum(axis=0)
 
@@ -145,8 +157,17 @@ def _optimise_prior_variance(betahat, shat2, log_prior, previous: float = 0.0):
 
 def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
               prior_variance: float = DEFAULT_PRIOR_VARIANCE, estimate_prior_variance: bool = True,
-              tol: float = DEFAULT_TOL, max_iter: int | None = None, pip_tol: float | None = None) -> SusieFit:
-    """Fit the model to one locus: z (p), R (p x p correlation), sample size n."""
+              tol: float = DEFAULT_TOL, max_iter: int | None = None, pip_tol: float | None = None,
+              prior: np.ndarray | None = None) -> SusieFit:
+    """Fit the model to one locus: z (p), R (p x p correlation), sample size n.
+
+    ``prior`` is each variant's probability of carrying an effect, uniform by default.
+
+    ``R`` is an array or anything else with ``@`` and ``diagonal()``. Raises ``Contradiction``
+    when the effects grow along a direction in which the matrix says that nothing, or next to
+    nothing, varies, while the z-scores differ from zero: the bound then has no maximum, or one
+    that is absurdly far away.
+    """
     z = np.asarray(z, dtype=float)
     p = z.shape[0]
     if p == 0:
@@ -155,19 +176,20 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
         raise ValueError("non-finite z-score")
     if not (n is not None and np.isfinite(n) and n >= 2):
         raise ValueError("sample size below 2")
-    L = max(1, min(L, p))
+    L = max(1, min(L, p)) if prior is None else L
     sigma2 = 1.0
     scale = n - 1.0
     xty = np.sqrt(scale) * shrink_z(z, n)
-    d = scale * np.diag(R).astype(float)
+    d = scale * R.diagonal().astype(float)
     if np.any(d <= 0):
         raise ValueError("correlation matrix has a non-positive diagonal")
     d_common = float(d[0]) if np.all(d == d[0]) else None
     yty = scale
-    # Uniform prior over variants; with a unit diagonal every variant has the
-    # same standard error, and both are then carried as scalars.
-    log_prior = -np.log(p)
-    alpha = np.full((L, p), 1.0 / p)
+    # With a uniform prior and a unit diagonal all variants have the same prior
+    # and standard error, which are then carried as scalars.
+    prior = 1.0 / p if prior is None else prior
+    log_prior = np.log(prior)
+    alpha = np.full((L, p), prior)
     mu = np.zeros((L, p))
     mu2 = np.zeros((L, p))
     V = np.full(L, prior_variance)
@@ -179,6 +201,7 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
     xtxr = xtx_b.sum(axis=0)
     fit = SusieFit(alpha, mu, mu2, V, lbf)
     prev = -np.inf
+    marked = None
     for it in count() if max_iter is None else range(max_iter):
         # Fits that take long search for the best prior variances in every tenth pass only. In
         # between, each becomes its effect's second moment, which never lowers the bound either.
@@ -202,7 +225,7 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
                 mu[l] = post_var * r / sigma2
                 mu2[l] = post_var + mu[l] * mu[l]
             else:
-                alpha[l] = 1.0 / p
+                alpha[l] = prior
                 mu[l] = 0.0
                 mu2[l] = 0.0
             kl[l] = (-lbf[l] + (alpha[l] * mu[l] * r).sum() / sigma2
@@ -225,6 +248,14 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
             fit.converged = True
             break
         prev = elbo
+        if it >= SEARCHED_PASSES and it % 10 == 0:
+            if marked is not None:
+                step = bbar - marked[0]
+                slope, bend = step @ (xty - xtxr), step @ (xtxr - marked[1])
+                flat = max(scale * p * PRECISION * (step @ step), slope * slope / (2 * MOST_EXPLAINED * yty))
+                if slope > tol and bend <= flat:
+                    raise Contradiction("z-scores contradict the correlations")
+            marked = bbar, xtxr.copy()
     return fit
 
 
@@ -248,6 +279,11 @@ class CredibleSet:
     purity: float      # smallest absolute correlation among members
 
 
+def least_correlation(R, members: np.ndarray) -> float:
+    """The smallest absolute correlation among some variants."""
+    return float(np.abs(R[np.ix_(members, members)]).min()) if isinstance(R, np.ndarray) else R.least_correlation(members)
+
+
 def credible_sets(fit: SusieFit, R: np.ndarray, coverage: float = DEFAULT_COVERAGE,
                   min_abs_corr: float = DEFAULT_MIN_ABS_CORR, prior_tol: float = PRIOR_TOL) -> list[CredibleSet]:
     """Credible sets of the active effects, pure enough, duplicates dropped, by purity."""
@@ -265,8 +301,7 @@ def credible_sets(fit: SusieFit, R: np.ndarray, coverage: float = DEFAULT_COVERA
         if key in seen:
             continue
         seen.add(key)
-        sub = np.abs(R[np.ix_(members, members)])
-        purity = float(sub.min()) if len(members) > 1 else 1.0
+        purity = least_correlation(R, members) if len(members) > 1 else 1.0
         if purity >= min_abs_corr:
             found.append(CredibleSet(l, members, float(cum[k - 1]), purity))
     found.sort(key=lambda cs: -cs.purity)

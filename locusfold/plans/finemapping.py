@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import signals
+from ..operators import consistency, signals
 from ..operators.single_effect import finemap_single_effect
 from ..session import work_path
 from .inputs import MATCHED_CTE, Inputs
@@ -98,6 +98,12 @@ SELECT t.cpg, t.lead_idx, count(l.t) AS linked, count(*) FILTER (WHERE l.t > 15.
 FROM top t LEFT JOIN linked l ON t.cpg = l.cpg GROUP BY t.cpg, t.lead_idx"""
 
 
+def panel_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Per trait, how far its z-scores contradict the panel's correlations (0 to 1)."""
+    t = Inputs(spark, root)
+    return consistency.panel_consistency(t.matched_checkpoint, t.ld)
+
+
 def region_finemap(spark: SparkSession, root: str) -> DataFrame:
     """Fine-mapping grouped by merged regions, cut into runs of at most 25 traits.
 

@@ -20,8 +20,10 @@ from .. import schemas
 from ..operators import clean as C
 from ..operators import finemap as FM
 from ..operators import harmonise as H
+from ..operators import ld as M
 from ..operators import locus as L
 from ..operators import results as R
+from ..operators.large_locus import fit_large_locus
 from ..session import checkpoint_root, work_path
 from ..sources import sinks
 from ..sources import tables as S
@@ -85,17 +87,38 @@ def read_loci(spark: SparkSession, path: str) -> DataFrame:
 def prepare_loci_job(inputs: Inputs, out_dir: str, af_source: str = "study") -> dict:
     """Lead, window and harmonisation for every significant trait.
 
-    Writes ``loci`` (harmonised rows laid out by trait), ``match_report``
-    and ``prep_status`` (NO_MATCH and DUPLICATE_IDX among the others).
+    Writes ``loci`` (harmonised rows laid out by trait), ``match_report``,
+    ``prep_status`` (NO_MATCH and DUPLICATE_IDX among the others) and ``invalid_loci``
+    (traits with variants that lie on no known chromosome). The window is computed once.
     """
-    matched = H.harmonise(inputs.window, inputs.panel, af_source=af_source)
+    sinks.write_table(inputs.window, f"{out_dir}/window")
+    window = inputs.spark.read.schema(schemas.CLEAN).parquet(f"{out_dir}/window")
+    matched = H.harmonise(window, inputs.panel, af_source=af_source)
     sinks.write_by_trait(matched, f"{out_dir}/loci", sort_cols=("cpg", "idx"))
     loci = read_loci(inputs.spark, f"{out_dir}/loci")
-    sinks.write_table(H.match_report(inputs.window, inputs.panel), f"{out_dir}/match_report")
+    sinks.write_table(H.match_report(window, inputs.panel), f"{out_dir}/match_report")
     requested = inputs.significance.filter("significant").select("cpg")
     sinks.write_table(H.prep_status(requested, inputs.significance, inputs.lead, loci), f"{out_dir}/prep_status")
+    sinks.write_table(L.invalid_traits(window), f"{out_dir}/invalid_loci")
     return {"loci": f"{out_dir}/loci", "match_report": f"{out_dir}/match_report",
-            "prep_status": f"{out_dir}/prep_status"}
+            "prep_status": f"{out_dir}/prep_status", "invalid_loci": f"{out_dir}/invalid_loci"}
+
+
+def write_fit(loci: DataFrame, ld: DataFrame, path: str, batches: DataFrame | None = None,
+              most_variants: int = FM.MOST_VARIANTS, **model) -> DataFrame:
+    """Fit every trait, write the fit table to ``path`` and return it read back.
+
+    Traits with more than ``most_variants`` rows are fit one after the other, each with its
+    correlation matrix spread over all executors; ``most_mismatch`` does not apply to them.
+    """
+    sizes = loci.groupBy("cpg").agg(F.count(F.lit(1)).alias("rows"))
+    large = [row["cpg"] for row in sizes.filter(F.col("rows") > most_variants).collect()]
+    others = loci.filter(~F.col("cpg").isin(large)) if large else loci
+    sinks.write_table(FM.fit_susie(others, ld, batches, most_variants=most_variants, **model), path)
+    spread = {key: value for key, value in model.items() if key not in ("partitions", "most_mismatch")}
+    for cpg in large:
+        sinks.write_table(fit_large_locus(loci.filter(F.col("cpg") == cpg), ld, **spread), path, mode="append")
+    return loci.sparkSession.read.parquet(path)
 
 
 def finemap_job(spark: SparkSession, loci: DataFrame, ld: DataFrame, out_dir: str,
@@ -105,9 +128,7 @@ def finemap_job(spark: SparkSession, loci: DataFrame, ld: DataFrame, out_dir: st
     With ``batches`` (cpg, batch) neighbouring traits share one LD read.
     The fit table is written once and both result tables are cut from it.
     """
-    fit = FM.fit_susie(loci, ld, batches, **model)
-    sinks.write_table(fit, f"{out_dir}/fit")
-    fit = spark.read.parquet(f"{out_dir}/fit")
+    fit = write_fit(loci, ld, f"{out_dir}/fit", batches, **model)
     sinks.write_table(FM.results_from_fit(fit, loci, model.get("on_duplicate", "fail")), f"{out_dir}/results")
     sinks.write_table(FM.effects_from_fit(fit), f"{out_dir}/effects")
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -117,6 +138,12 @@ def finemap_job(spark: SparkSession, loci: DataFrame, ld: DataFrame, out_dir: st
             "status_log": f"{out_dir}/status_log"}
 
 
+def ld_tiles_job(spark: SparkSession, ld_path: str, out_path: str) -> DataFrame:
+    """Write the panel's correlation matrix as square tiles, neighbours together; return them read back."""
+    sinks.write_table(M.tiles(S.read_ld(spark, ld_path)).sortWithinPartitions("block_row", "block_col"), out_path)
+    return spark.read.schema(M.TILES).parquet(out_path)
+
+
 def merge_job(files: DataFrame, out_path: str, on_invalid: str = "reject") -> DataFrame:
     """Validate and stack result rows; write the merged table and return the merge report."""
     merged = R.merge_results(files, on_invalid=on_invalid)
@@ -191,9 +218,7 @@ def finemap_requested_job(spark: SparkSession, root: str, out_dir: str, **model)
     loci = todo.matched_checkpoint
     ready = H.prep_status(pending, todo.significance, todo.lead, loci).checkpoint()
     run = uuid.uuid4().hex
-    fit_path = f"{out_dir}/fits/run={run}"
-    sinks.write_table(FM.fit_susie(loci, todo.ld, **model), fit_path)
-    fit = spark.read.parquet(fit_path)
+    fit = write_fit(loci, todo.ld, f"{out_dir}/fits/run={run}", **model)
     result_path = f"{out_dir}/results/run={run}"
     sinks.write_table(FM.results_from_fit(fit, loci, model.get("on_duplicate", "fail")), result_path)
     rows = spark.read.parquet(result_path).groupBy("cpg").agg(F.count(F.lit(1)).alias("rows"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import ld as M
 from ..operators import locus as L
+from ..session import work_path
 from .inputs import MATCHED_CTE, Inputs
+from .jobs import ld_tiles_job
 
 
 def ld_symmetrised(spark: SparkSession, root: str) -> DataFrame:
@@ -82,3 +84,8 @@ mem AS (SELECT DISTINCT cpg, idx FROM matched),
 ok AS (SELECT DISTINCT m.cpg FROM mem m JOIN ld_pairs l ON l.i = m.idx AND l.j = m.idx)
 SELECT DISTINCT m.cpg, CASE WHEN ok.cpg IS NULL THEN 'NO_LD' ELSE 'OK' END AS status
 FROM mem m LEFT JOIN ok ON m.cpg = ok.cpg"""
+
+
+def ld_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """The panel's correlation matrix as square tiles, written once so that loci read a few of them."""
+    return ld_tiles_job(spark, Inputs(spark, root).path("ld_pairs"), work_path(spark, "ld-tiles"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-from collections import Counter
+from collections import Counter, defaultdict
 
 import duckdb
 
@@ -47,26 +47,36 @@ def norm(v, digits: int = 10):
     return v
 
 
-def _key(t):
-    return tuple((0, "") if x is None else (1, str(x)) for x in t)
+def _unmatched(left: list[tuple], right: list[tuple], digits: int) -> tuple[list[tuple], list[tuple]]:
+    """Rows without a counterpart that is equal but for the last of ``digits`` digits of its doubles."""
+    def exact(row):
+        return tuple(None if isinstance(v, float) else v for v in row)
+
+    def close(a, b):
+        return all(x == y or isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=10.0 ** (1 - digits))
+                   for x, y in zip(a, b))
+    waiting, alone = defaultdict(list), []
+    for row in right:
+        waiting[exact(row)].append(row)
+    for row in left:
+        others = waiting[exact(row)]
+        found = next((k for k, other in enumerate(others) if close(row, other)), None)
+        if found is None:
+            alone.append(row)
+        else:
+            others.pop(found)
+    return alone, [row for rows in waiting.values() for row in rows]
 
 
 def compare(spark_df, root: str, sql: str, digits: int = 10):
     """Compare as multisets; return (spark row count, duckdb row count, differences).
 
-    Sums added up in another order can fall on both sides of a rounding boundary;
-    rows that agree to three more digits are equal all the same.
+    Doubles count as equal up to ``digits`` digits, whichever side of a rounding boundary they fall on.
     """
     cols, rows = spark_df.columns, spark_df.collect()
     dcols, drows = duckdb_rows(root, sql)
     assert dcols == cols, (dcols, cols)
-
-    def rounded(values, to):
-        return sorted((tuple(norm(x, to) for x in r) for r in values), key=_key)
-    a, b = rounded(rows, digits), rounded(drows, digits)
-    diffs = []
-    if a != b and rounded(rows, digits + 3) != rounded(drows, digits + 3):
-        ca, cb = Counter(a), Counter(b)
-        diffs = [("spark_only", list((ca - cb).elements())[:4]),
-                 ("duckdb_only", list((cb - ca).elements())[:4])]
-    return len(a), len(b), diffs
+    a, b = (Counter(tuple(norm(x, digits) for x in r) for r in values) for values in (rows, drows))
+    here, there = _unmatched(list((a - b).elements()), list((b - a).elements()), digits)
+    diffs = [("spark_only", here[:4]), ("duckdb_only", there[:4])] if here or there else []
+    return len(rows), len(drows), diffs
