@@ -25,6 +25,7 @@ from ..operators import locus as L
 from ..operators import results as R
 from ..operators.large_locus import fit_large_locus
 from ..session import checkpoint_root, work_path
+from ..sources import delimited as D
 from ..sources import sinks
 from ..sources import tables as S
 from .inputs import Inputs
@@ -157,6 +158,52 @@ def load_associations_job(spark: SparkSession, folder: str, out_path: str) -> Da
     return spark.read.parquet(out_path)
 
 
+def load_large_delivery_job(spark: SparkSession, path: str, out_dir: str) -> dict:
+    """Load the association table from a gzip CSV file of any size, parsed by many tasks.
+
+    Writes ``table`` and ``unreadable`` (cpg, snp and, as ``column: text``, the values that are not
+    of their column's type; these are null in the table). Returns the paths and the number of such records.
+    """
+    rows = D.read_large_gzip(spark, path, schemas.ASSOC_RAW, S.ASSOC_REQUIRED)
+    return _with_problems(rows.drop("file"), out_dir, "cpg", "snp")
+
+
+def _with_problems(rows: DataFrame, out_dir: str, *named: str) -> dict:
+    """Write ``rows`` once; cut ``table`` and the report of unreadable values from what was written."""
+    spark = rows.sparkSession
+    sinks.write_table(rows, f"{out_dir}/table")
+    sinks.write_table(spark.read.schema(rows.schema).parquet(f"{out_dir}/table").filter(F.size("unreadable") > 0).select(*named, "unreadable"),
+                      f"{out_dir}/unreadable")
+    count = spark.read.parquet(f"{out_dir}/unreadable").count()
+    return {"table": f"{out_dir}/table", "unreadable": f"{out_dir}/unreadable", "unreadable_records": count}
+
+
+def load_trait_files_job(spark: SparkSession, requests: DataFrame, folder: str, out_dir: str) -> dict:
+    """Load the per-trait CSV files of requested traits (a ``cpg`` column), plain or compressed.
+
+    Writes ``table``, ``unreadable`` and ``no_data``: the traits without a file or without rows in it.
+    """
+    found = D.read_trait_files(requests, folder, schemas.CLEAN)
+    sinks.write_table(found, f"{out_dir}/read")
+    found = spark.read.schema(found.schema).parquet(f"{out_dir}/read")
+    sinks.write_table(found.filter("found is null").select(F.col("trait").alias("cpg"), F.lit("NO_DATA").alias("status"), "file"), f"{out_dir}/no_data")
+    paths = _with_problems(found.filter("found is not null").drop("found", "file"), out_dir, "trait")
+    return {**paths, "no_data": f"{out_dir}/no_data"}
+
+
+def load_solver_results_job(spark: SparkSession, folder: str, out_dir: str) -> dict:
+    """Merge the per-trait result files of an earlier run as R wrote them, with NA for missing values.
+
+    Writes ``merged`` in order of file name and ``file_check`` with the problem of each rejected file.
+    """
+    sinks.write_table(S.read_result_csv_folder(spark, folder, "*" + R.RESULT_SUFFIX, "NA").drop("header"), f"{out_dir}/read")
+    files = spark.read.parquet(f"{out_dir}/read")
+    sinks.write_table(R.result_file_check(files), f"{out_dir}/file_check")
+    merged = R.merge_results(files)
+    sinks.write_table(merged.repartitionByRange("file_name").sortWithinPartitions("file_name"), f"{out_dir}/merged")
+    return {"merged": f"{out_dir}/merged", "file_check": f"{out_dir}/file_check"}
+
+
 def merge_csv_job(spark: SparkSession, folder: str, out_dir: str, pattern: str = "*.csv") -> dict:
     """Merge the result CSV files of ``folder`` whose name matches ``pattern``.
 

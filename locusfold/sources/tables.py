@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from .delimited import typed
 
 
 def _read(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame:
@@ -21,21 +22,24 @@ def _read(spark: SparkSession, path: str, schema, fmt: str = "parquet", **option
     return reader.format(fmt).load(path)
 
 
+ASSOC_REQUIRED = ("cpg", "snp", "beta_a1", "se", "pval")
 # Columns that a CSV file may have beyond those of its table.
 FURTHER_COLUMNS = 64
 
 
-def read_csv_by_name(spark: SparkSession, path: str, schema, required: tuple[str, ...], pattern: str | None = None) -> DataFrame:
-    """``file_name``, ``header`` and the columns of ``schema`` from CSV files, each read by its own header line.
+def read_csv_by_name(spark: SparkSession, path: str, schema, required: tuple[str, ...], pattern: str | None = None,
+                     null_value: str = "\x00") -> DataFrame:
+    """``file_name``, ``header``, ``unreadable`` and the columns of ``schema`` from CSV files, each read by its own header line.
 
     Files may order their columns differently, have further ones (ignored) and
     lack some (null). A file without a ``required`` column is an error that names
-    both. Values that are not of the column's type are null. A file is parsed by one
+    both. Empty fields are null, quoted ones empty text; fields that read ``null_value`` (R writes NA)
+    are null as well. Values that are not of the column's type are null and listed in ``unreadable``. A file is parsed by one
     task, as quoted line breaks and gzip need it; its rows are dealt out after that.
     """
     width = len(schema.fields) + FURTHER_COLUMNS
     reader = spark.read.schema(", ".join(f"c{i} string" for i in range(width))).option("multiLine", True).option("escape", '"')
-    reader = reader.option("nullValue", "\x00")  # so that quoted empty text is not null
+    reader = reader.option("nullValue", null_value)  # none of them empty, so that quoted empty text is not null
     reader = reader.option("pathGlobFilter", pattern) if pattern else reader
     lines = reader.csv(path).select(F.array(*[f"c{i}" for i in range(width)]).alias("line"), F.col("_metadata.file_path").alias("path"),
                                     F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("at"))
@@ -46,8 +50,8 @@ def read_csv_by_name(spark: SparkSession, path: str, schema, required: tuple[str
         missing = F.raise_error(F.concat(F.lit(f"no column {name} in "), F.col("path"))).cast("boolean")
         is_row = F.when(F.array_position("header", F.lit(name)) == 0, missing).otherwise(is_row)
     wide = F.when(F.col("line")[width - 1].isNotNull(), F.raise_error(F.concat(F.lit("too many columns in "), F.col("path"))).cast("boolean"))
-    values = [F.get("line", F.array_position("header", F.lit(f.name)).cast("int") - 1).try_cast(f.dataType).alias(f.name) for f in schema.fields]
-    return lines.filter(wide.otherwise(is_row)).select("file_name", "header", *values)
+    texts = [F.get("line", F.array_position("header", F.lit(f.name)).cast("int") - 1).alias(f.name) for f in schema.fields]
+    return typed(lines.filter(wide.otherwise(is_row)).select("file_name", "header", *texts), schema, "file_name", "header")
 
 
 def read_associations(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -58,7 +62,7 @@ def read_associations(spark: SparkSession, path: str, fmt: str = "parquet",
     ``keep_unused``; with Parquet the scan then never reads them.
     """
     if fmt == "csv":
-        df = read_csv_by_name(spark, path, schemas.ASSOC_RAW, ("cpg", "snp", "beta_a1", "se", "pval")).drop("file_name", "header")
+        df = read_csv_by_name(spark, path, schemas.ASSOC_RAW, ASSOC_REQUIRED).drop("file_name", "header", "unreadable")
     else:
         df = _read(spark, path, schemas.ASSOC_RAW, fmt)
     if not keep_unused:
@@ -109,10 +113,10 @@ def read_result_files(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.RESULT_FILES)
 
 
-def read_result_csv_folder(spark: SparkSession, folder: str, pattern: str = "*_susie.csv") -> DataFrame:
+def read_result_csv_folder(spark: SparkSession, folder: str, pattern: str = "*_susie.csv", null_value: str = "\x00") -> DataFrame:
     """Per-trait result CSV files of a folder, stacked, with each row's ``file_name`` and its file's ``header``.
 
     Files are matched by ``pattern`` (a glob on the file name). A pattern that matches
     nothing gives no rows; ``results.csv_file_check`` tells files without a ``cpg`` column.
     """
-    return read_csv_by_name(spark, folder, schemas.RESULT, (), pattern)
+    return read_csv_by_name(spark, folder, schemas.RESULT, (), pattern, null_value)
