@@ -196,9 +196,14 @@ def conflicting_repeats(assoc_full: DataFrame) -> DataFrame:
     """(cpg, snp) pairs delivered more than once, with how many distinct versions.
 
     ``assoc_full`` should carry every delivered column: two rows are the same
-    version only when all columns agree (null equal to null, NaN to NaN).
+    version only when all columns agree (null equal to null, NaN to NaN). Versions
+    are told apart by two hashes of the row, so its other columns are never shuffled.
     """
-    versions = assoc_full.filter(F.col("cpg").isNotNull()).groupBy(*assoc_full.columns).count()
+    def plain(name, kind):
+        return F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)  # -0.0 equals 0.0
+    values = [v for name, kind in assoc_full.dtypes for v in (plain(name, kind), F.col(name).isNull())]
+    rows = assoc_full.filter(F.col("cpg").isNotNull()).select("cpg", "snp", F.xxhash64(*values).alias("_a"), F.hash(*values).alias("_b"))
+    versions = rows.groupBy("cpg", "snp", "_a", "_b").count()
     return (versions.groupBy("cpg", "snp")
             .agg(F.sum("count").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions"))
             .filter(F.col("rows") >= 2)

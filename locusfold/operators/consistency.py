@@ -48,9 +48,9 @@ def strongest(z: str) -> Column:
     return F.max_by(z, F.struct(F.abs(z), F.col(z)))
 
 
-def packed(entries: DataFrame) -> DataFrame:
-    """Correlation entries (cpg, i, j, r) with one row for each trait (``_key``) and matrix row."""
-    rows = entries.groupBy(F.col("cpg").alias("_key"), "i").agg(F.sort_array(F.collect_list(F.struct("j", "r"))).alias("e"))
+def packed(entries: DataFrame, group: str = "cpg") -> DataFrame:
+    """Correlation entries (group, i, j, r) with one row for each group (``_key``) and matrix row."""
+    rows = entries.groupBy(F.col(group).alias("_key"), "i").agg(F.sort_array(F.collect_list(F.struct("j", "r"))).alias("e"))
     return rows.select("_key", "i", F.col("e.j").alias("j"), F.col("e.r").alias("r"))
 
 

@@ -14,6 +14,7 @@ from locusfold.operators import susie as S
 from locusfold.operators.large_locus import TiledMatrix, fit_large_locus
 from locusfold.plans import jobs
 from locusfold.plans.inputs import Inputs
+from locusfold.sources import sinks
 
 
 def locus(p, seed, first=0, n=5000):
@@ -162,3 +163,17 @@ def test_invalid_loci(spark):
     assert found == {("1", 249250621, 2, 1, 2), ("MT", 16569, 2, 1, 1), ("77", None, 1, 1, 1)}
     assert {tuple(r) for r in L.invalid_traits(clean).collect()} == {
         ("a", "INVALID_LOCUS", "chr1:0:SNP"), ("b", "INVALID_LOCUS", "chr1:0:SNP"), ("c", "INVALID_LOCUS", "chr77:1:SNP")}
+
+
+def test_rows_saved_by_trait_are_fit_without_a_shuffle(spark):
+    rows, ld = tables(spark, *[(f"t{k}", *locus(15, k + 1, first=100 * k)) for k in range(6)])
+    spark.sql("DROP TABLE IF EXISTS loci_by_trait")
+    saved = sinks.save_trait_table(rows, "loci_by_trait", tempfile.mkdtemp(prefix="run-") + "/loci", buckets=4)
+    try:
+        solver_rows, _ = FM._solver_rows(saved)
+        counted = solver_rows.groupBy("cpg").count()
+        plan = counted._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "Exchange" in FM._solver_rows(rows)[0]._jdf.queryExecution().executedPlan().toString()
+        same(fitted(FM.fit_susie(saved, ld, partitions=0)), fitted(FM.fit_susie(rows, ld)))
+    finally:
+        spark.sql("DROP TABLE loci_by_trait")
