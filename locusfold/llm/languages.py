@@ -14,7 +14,6 @@ number of languages and contexts, not on the corpus.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,6 @@ SYMBOLS = 64
 CHUNK_BYTES = 1 << 21
 UNKNOWN = "und"
 GAP = b" " * ORDER
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def _fold() -> np.ndarray:
@@ -166,18 +164,19 @@ def classify(docs: DataFrame, model: Model, text_col: str = "text", keep: tuple[
 
     The score is the language's posterior probability when all are equally
     likely beforehand. A null text or one without a letter is ``und`` with score
-    0, and so is every text if the model has no languages. Repeated rows are predicted each on their own; ties go to the language
-    that sorts first.
+    0, and so is every text if the model has no languages. Repeated rows are
+    predicted each on their own; ties go to the language that sorts first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Broadcast values are pickled by name, so they hold plain data: executors lack this library.
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.node, model.length))
 
     def start():
-        own = shared.value
+        own = Model(*shared.value)
 
         def work(texts: list[str | None]) -> list:
             if not own.languages:
                 return [[UNKNOWN] * len(texts), np.zeros(len(texts))]
-            known = np.array([text is not None and LETTER.search(text) is not None for text in texts], bool)
+            known = np.array([any(map(str.isalpha, text or "")) for text in texts], bool)
             bits = own.bits([text.encode() if text else b"" for text in texts])
             score = 1 / np.exp2(bits.min(1, keepdims=True) - bits).sum(1)
             names = [own.languages[i] if k else UNKNOWN for i, k in zip(bits.argmin(1), known)]

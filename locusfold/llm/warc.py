@@ -128,13 +128,33 @@ def _fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
+def _sha1(named: str) -> str | None:
+    """A digest header's SHA-1 in lower-case hex, from base 32 or hex in any case; None for other digests."""
+    kind, _, value = named.rpartition(":")
+    if kind.lower() not in ("", "sha1"):
+        return None
+    try:
+        return (bytes.fromhex(value) if len(value) == 40 else base64.b32decode(value.upper())).hex() or None
+    except ValueError:
+        return None
+
+
+def _size(text: str | None, default: int) -> int:
+    return int(text) if text and text.isascii() and text.isdigit() else default
+
+
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """All records of the archives (path, bytes), read in ranges of ``split_bytes``.
 
     Returns path, start, record_type, record_id, target_uri, refers_to, payload
     (null for revisits), payload_bytes and payload_digest (lower-case hex SHA-1) of the full
     payload, and intact: whether a stored payload has the length and digest its
-    headers name. Bytes that belong to no record are passed over.
+    headers name. Bytes that belong to no record are passed over, a last record that was
+    cut off included.
+
+    Only HTTP messages are split into headers and payload; the payload of other records
+    (warcinfo, metadata and the like) is their whole content. Digests other than SHA-1 and
+    lengths that are no numbers count as absent. A revisit's payload_digest is that of its header.
     """
     schema = ("path string, start bigint, record_type string, record_id string, target_uri string, refers_to string, "
               "payload binary, payload_bytes bigint, payload_digest string, intact boolean")
@@ -153,11 +173,12 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
                     for start, record in _records(source, begin, end):
                         head, _, rest = record.partition(b"\r\n\r\n")
                         fields = _fields(head)
-                        block = rest[:int(fields.get("content-length", len(rest)))]
-                        http, _, payload = block.partition(b"\r\n\r\n")
-                        named = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-                        digest = base64.b32decode(named).hex() if named else None
-                        length, whole, intact = int(_fields(http).get("content-length", len(payload))), payload, None
+                        block = rest[:_size(fields.get("content-length"), len(rest))]
+                        is_http = fields.get("content-type", "").lower().startswith("application/http")
+                        http, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
+                        digest = _sha1(fields.get("warc-payload-digest", ""))
+                        # Chunked or compressed bodies have another length than their header tells, or tell none.
+                        length, whole, intact = _size(_fields(http).get("content-length"), len(payload)), payload, None
                         if fields.get("warc-type") == "revisit":
                             whole = None
                         else:

@@ -118,3 +118,30 @@ def test_archives_come_back_whole(spark, split):
     assert sorted((r.record_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to or "") for r in found) == expected
     assert all(r.intact for r in found if r.record_type == "response")
     assert warc.read_archives(warc.write_archives(pages.limit(0), work_path(spark, "warc"))).count() == 0
+
+
+def test_archives_of_other_writers(spark):
+    # Records made up for the test, in the forms in which other writers leave them.
+    import gzip
+    import os
+    import tempfile
+    page = b"HTTP/1.1 200 OK\r\nContent-Length: 5\r\n\r\nhello"
+    sha1, base32 = hashlib.sha1(b"hello").hexdigest(), "VL2MMHO4YXUKFWV63YHTWSBM3GXKSQ2N"
+
+    def record(kind, content, mime="application/http; msgtype=response", **headers):
+        lines = [f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {mime}\r\nContent-Length: {len(content)}"]
+        lines += [f"{name.replace('_', '-')}: {value}" for name, value in headers.items()]
+        return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + content + b"\r\n\r\n")
+    digests = [f"sha1:{base32}", f"sha1:{base32.lower()}", f"sha1:{sha1.upper()}", "sha256:" + "ab" * 32, "md5:zz", "sha1:???", ""]
+    records = [record("warcinfo", b"software: x\r\n\r\nformat: y", "application/warc-fields")]
+    records += [record("response", page, WARC_Payload_Digest=d) for d in digests]
+    records += [record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"), record("metadata", b"a: b", "application/warc-fields"),
+                record("response", page.replace(b"5", b"five")), record("response", page)[:-30]]
+    path = tempfile.mkdtemp(prefix="run-") + "/other.warc.gz"
+    with open(path, "wb") as file:
+        file.write(b"".join(records))
+    archives = spark.createDataFrame([(f"file://{path}", os.path.getsize(path))], "path string, bytes bigint")
+    found = sorted(warc.read_archives(archives, 100).collect(), key=lambda r: r.start)
+    assert [r.record_type for r in found] == ["warcinfo", *["response"] * 7, "request", "metadata", "response"]
+    assert [bytes(r.payload) for r in found] == [b"software: x\r\n\r\nformat: y", *[b"hello"] * 7, b"", b"a: b", b"hello"]
+    assert all(r.intact and r.payload_digest == hashlib.sha1(bytes(r.payload)).hexdigest() for r in found)

@@ -154,6 +154,8 @@ def test_languages_on_held_out_rows(spark, odd):
     assert len(found) == 20 and all(r.doc.lang == r.lang_pred and r.score > 0.99 for r in found)
     unknown = {r.doc.doc_id: (r.lang_pred, r.score) for r in languages.classify(odd, model).collect()}
     assert unknown[1] == unknown[2] == unknown[5] == ("und", 0.0)
+    signs = spark.createDataFrame([(1, "½ ² 7 _"), (2, "٣ ½ a")], "doc_id int, text string")
+    assert [r.lang_pred == "und" for r in languages.classify(signs, model).orderBy("doc.doc_id").collect()] == [True, False]
     for unlabelled in (docs.limit(0), docs.withColumn("lang", F.lit(None).cast("string"))):
         found = languages.classify(docs, languages.train(unlabelled)).collect()
         assert len(found) == docs.count() and {(r.lang_pred, r.score) for r in found} == {("und", 0.0)}
@@ -178,3 +180,70 @@ def test_toxicity_chain_on_held_out_rows(spark, odd):
     assert toxicity.predict(odd, chain).count() == odd.count()
     none = toxicity.train(docs, marks.limit(0), ["junk", "toxic"])
     assert toxicity.predict(docs, none).agg(F.max("toxic")).first()[0] < 0.01
+
+
+def plain_bits(text, training):
+    """Code length of a text by a coder that looks every context up in the training texts' symbols."""
+    def symbols(t):
+        return [0] * languages.ORDER + languages.FOLD[np.frombuffer(t.encode(), np.uint8)].tolist()
+    counts = defaultdict(lambda: defaultdict(int))
+    for t in training:
+        s = symbols(t)
+        for at in range(languages.ORDER, len(s)):
+            for size in range(languages.ORDER + 1):
+                counts[tuple(s[at - size:at])][s[at]] += 1
+
+    def chances(context):
+        shorter = chances(context[1:]) if context else [1 / languages.SYMBOLS] * languages.SYMBOLS
+        seen = counts[context] if context in counts else {}
+        rest = sum(p for x, p in enumerate(shorter) if x not in seen)
+        if not seen:
+            return shorter
+        total = sum(seen.values()) + (len(seen) if rest else 0)
+        return [seen[x] / total if x in seen else len(seen) / total * shorter[x] / rest for x in range(languages.SYMBOLS)]
+    s = symbols(text)
+    return -sum(np.log2(chances(tuple(s[at - languages.ORDER:at]))[s[at]]) for at in range(languages.ORDER, len(s)))
+
+
+def test_code_lengths_are_those_of_a_plain_coder(spark):
+    training = {"aa": ["the rain in spain", "then it rains", "a"], "bb": ["é pluie, été", "pleut il?"]}
+    rows = [(lang, t) for lang, ts in training.items() for t in ts]
+    model = languages.train(spark.createDataFrame(rows, "lang string, text string"))
+    texts = ["the pluie rains", "x", "été in 42"]
+    assert np.allclose(model.bits([t.encode() for t in texts]), [[plain_bits(t, training[lang]) for lang in model.languages] for t in texts], rtol=1e-4)
+
+
+BARE = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import functions as F
+from locusfold.llm import decontamination, importance, languages, lexical, simhash, toxicity
+from locusfold.session import build_session
+spark = build_session("local[2]", conf={"spark.sql.shuffle.partitions": "2", "spark.sql.warehouse.dir": sys.argv[2]})
+
+def library_is_absent(batches):
+    try:
+        import locusfold
+    except ImportError:
+        yield from batches
+assert spark.range(1).mapInArrow(library_is_absent, "id bigint").count() == 1
+docs = spark.range(40).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "ka lo mi tu").otherwise("sch ein ung").alias("text"),
+                              (F.col("id") % 2).cast("string").alias("lang"), (F.col("id") % 2).cast("int").alias("toxic"))
+items = docs.filter("doc_id < 2").select(F.col("doc_id").alias("item_id"), "text")
+assert languages.classify(docs, languages.train(docs)).filter("lang_pred <> 'und'").count() == 40
+assert toxicity.predict(docs, toxicity.train(docs, docs.select("doc_id", "toxic"), ["toxic"])).count() == 40
+assert decontamination.scan(docs, items).filter("n_hit > 0").count() == decontamination.clean(docs, items, most=1).count() == 40
+assert importance.resample(docs, items, percent=50, least_words=1).filter("rank is not null").count() == 20
+assert lexical.search(docs, items, top=3).count() == 6 and simhash.groups(docs).count() == 40
+print("done")
+"""
+
+
+def test_executors_without_the_library(tmp_path):
+    import subprocess
+    import sys
+    import locusfold
+    root = os.path.dirname(os.path.dirname(locusfold.__file__))
+    env = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    ran = subprocess.run([sys.executable, "-c", BARE, root, str(tmp_path / "tables")], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert ran.stdout.strip().endswith("done"), ran.stderr[-3000:]
