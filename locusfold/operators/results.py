@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..session import checkpoint_root
 
 RESULT_SUFFIX = "_susie.csv"
 
@@ -160,3 +161,48 @@ def top_pip_per_trait(files: DataFrame) -> DataFrame:
             .select("cpg", F.col("_b.idx").alias("idx"), F.col("_b.snp").alias("snp"),
                     F.col("_b.pip").alias("top_pip"), "pip_sum", F.col("_b.in_cs").alias("in_cs")))
 
+
+
+def _by_file(files: DataFrame) -> DataFrame:
+    """Rows of the valid files under the trait of their file's name."""
+    return rows_of_valid(files, result_file_check(files)).withColumn("cpg", name_id())
+
+
+def trait_modules(files: DataFrame) -> DataFrame:
+    """Traits grouped by shared credible-set variants, over any number of steps.
+
+    Per trait: module (the least trait id that it is linked to), traits in the module and its distinct variants.
+
+    Every trait starts as a module of its own. In a round it takes the least module found at any of its
+    variants, and then that of the trait which names this module, so long chains take few rounds.
+    """
+    checkpoint_root(files.sparkSession)
+    rows = _by_file(files).filter("cs_id <> ''").select("cpg", "idx").distinct().checkpoint()
+    modules = rows.select("cpg", F.col("cpg").alias("module")).distinct()
+    while True:
+        at_variant = rows.join(modules, "cpg").groupBy("idx").agg(F.min("module").alias("least"))
+        nearest = rows.join(at_variant, "idx").groupBy("cpg").agg(F.min("least").alias("near"))
+        named = modules.select(F.col("cpg").alias("near"), F.col("module").alias("far"))
+        moved = nearest.join(named, "near").join(modules, "cpg").select("cpg", F.least("near", "far").alias("new"), "module").checkpoint()
+        modules = moved.select("cpg", F.col("new").alias("module"))
+        if moved.filter("new <> module").isEmpty():
+            break
+    sizes = rows.join(modules, "cpg").groupBy("module").agg(F.count_distinct("cpg").alias("traits"), F.count_distinct("idx").alias("variants"))
+    return modules.join(sizes, "module").select("cpg", "module", "traits", "variants")
+
+
+def stale_results(files: DataFrame, matched: DataFrame) -> DataFrame:
+    """Earlier results whose associations have changed: per trait, variants that are the same, changed, gone and added.
+
+    A variant is the same if both sides hold the same set of effect, standard error, sample size and flip.
+    """
+    def facts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("cpg", "idx").agg(F.sort_array(F.collect_set(F.struct(
+            F.col("beta_a1") + F.lit(0.0), F.col("se") + F.lit(0.0), "samplesize", "flipped"))).alias(name))
+    earlier = _by_file(files)
+    current = matched.join(earlier.select("cpg").distinct(), "cpg", "left_semi")
+    both = facts(earlier, "old").join(facts(current, "new"), ["cpg", "idx"], "full")
+    counts = both.groupBy("cpg").agg(
+        F.count_if(F.col("old") == F.col("new")).alias("same"), F.count_if(F.col("old") != F.col("new")).alias("changed"),
+        F.count_if(F.col("new").isNull()).alias("gone"), F.count_if(F.col("old").isNull()).alias("added"))
+    return counts.withColumn("stale", F.col("changed") + F.col("gone") + F.col("added") > 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import consistency, signals
+from ..operators import consistency, imputation, signals
 from ..operators.single_effect import finemap_single_effect
 from ..session import work_path
 from .inputs import MATCHED_CTE, Inputs
@@ -79,6 +79,18 @@ def independent_signals(spark: SparkSession, root: str) -> DataFrame:
     return signals.independent_signals(t.matched_checkpoint, t.ld)
 
 
+def conditional_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Independent signals of every locus by stepwise conditional analysis."""
+    t = Inputs(spark, root)
+    return signals.conditional_signals(t.matched_checkpoint, t.ld)
+
+
+def impute_zscores(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated z-scores of the panel variants that a locus lacks."""
+    t = Inputs(spark, root)
+    return imputation.impute_zscores(t.matched_checkpoint, t.lead, t.panel, t.ld)
+
+
 def panel_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Per trait, variants whose z-score disagrees with the lead's through the panel's correlations."""
     t = Inputs(spark, root)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import results as R
 from ..session import work_path
-from .inputs import Inputs
+from .inputs import MATCHED_CTE, Inputs
 from .jobs import merge_job
 
 _FILES = r"""
@@ -120,3 +120,35 @@ r AS (SELECT *, row_number() OVER (PARTITION BY cpg ORDER BY pip DESC, idx, snp)
              sum(pip) OVER (PARTITION BY cpg) AS pip_sum
       FROM named WHERE pip IS NOT NULL)
 SELECT cpg, idx, snp, pip AS top_pip, pip_sum, cs_id IS NOT NULL AS in_cs FROM r WHERE rn = 1"""
+
+
+def trait_modules(spark: SparkSession, root: str) -> DataFrame:
+    """Fine-mapped traits grouped into modules by shared credible-set variants."""
+    return R.trait_modules(Inputs(spark, root).result_files)
+
+
+TRAIT_MODULES_SQL = "WITH RECURSIVE " + _FILES + """,
+r AS (SELECT DISTINCT c.name_id AS cpg, f.idx FROM finemap_files f JOIN checked c ON f.file_name = c.file_name
+      WHERE c.problem = 'OK' AND f.cs_id <> ''),
+reach AS (SELECT cpg, cpg AS other FROM r
+          UNION SELECT reach.cpg, b.cpg FROM reach JOIN r a ON a.cpg = reach.other JOIN r b ON b.idx = a.idx),
+m AS (SELECT cpg, min(other) AS module FROM reach GROUP BY cpg),
+s AS (SELECT m.module, count(DISTINCT m.cpg) AS traits, count(DISTINCT r.idx) AS variants FROM m JOIN r ON m.cpg = r.cpg GROUP BY m.module)
+SELECT m.cpg, m.module, s.traits, s.variants FROM m JOIN s ON m.module = s.module"""
+
+
+def stale_results(spark: SparkSession, root: str) -> DataFrame:
+    """Traits whose associations have changed since their earlier result."""
+    t = Inputs(spark, root)
+    return R.stale_results(t.result_files, t.matched)
+
+
+STALE_RESULTS_SQL = "WITH " + MATCHED_CTE + ", " + _FILES + """,
+e AS (SELECT c.name_id AS cpg, f.idx, list_sort(list(DISTINCT {'b': f.beta_a1, 's': f.se, 'n': f.samplesize, 'f': f.flipped})) AS v
+      FROM finemap_files f JOIN checked c ON f.file_name = c.file_name WHERE c.problem = 'OK' GROUP BY c.name_id, f.idx),
+n AS (SELECT cpg, idx, list_sort(list(DISTINCT {'b': beta_a1, 's': se, 'n': samplesize, 'f': flipped})) AS v
+      FROM matched WHERE cpg IN (SELECT cpg FROM e) GROUP BY cpg, idx),
+j AS (SELECT coalesce(e.cpg, n.cpg) AS cpg, e.v AS old, n.v AS new FROM e FULL JOIN n ON e.cpg = n.cpg AND e.idx = n.idx),
+c AS (SELECT cpg, count(*) FILTER (WHERE old = new) AS same, count(*) FILTER (WHERE old <> new) AS changed,
+             count(*) FILTER (WHERE new IS NULL) AS gone, count(*) FILTER (WHERE old IS NULL) AS added FROM j GROUP BY cpg)
+SELECT *, changed + gone + added > 0 AS stale FROM c"""

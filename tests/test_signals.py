@@ -2,10 +2,14 @@
 
 import math
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from locusfold import schemas
+from locusfold.operators import imputation
 from locusfold.operators import ld as M
 from locusfold.operators import results as R
-from locusfold.operators import signals
+from locusfold.operators import results, signals
 
 PAIRS = "i bigint, j bigint, r double"
 
@@ -41,3 +45,54 @@ def test_colocalisation_counts_a_variant_once(spark):
 def test_half_sums_of_both_triangles(spark):
     ld = spark.createDataFrame([(1, 1, 1.0), (1, 2, 0.5), (2, 1, 0.25), (3, 2, 0.5)], PAIRS)
     assert {tuple(r) for r in M.upper_half_sums(ld).collect()} == {(1, 1, 1.0), (1, 2, 0.375), (2, 3, 0.25)}
+
+
+def locus(seed: int, p: int = 25):
+    """A made-up locus with a strong signal and one that it masks, and its correlations."""
+    rng = np.random.default_rng(seed)
+    R = np.exp(-np.abs(np.arange(p)[:, None] - np.arange(p)) / 6)
+    z = R @ np.where(np.arange(p) == 5, 30, np.where(np.arange(p) == 9, -18, 0)) + np.linalg.cholesky(R) @ rng.normal(size=p)
+    return z, R
+
+
+def test_conditional_signals_against_regression(spark):
+    z, R = locus(1)
+    idx = np.arange(25) * 3
+    rows = spark.createDataFrame([("a", int(i), float(v)) for i, v in zip(idx, z)] + [("a", 0, float(z[0]) / 2), ("a", 3, float("nan")), ("weak", 3, 1.0)],
+                                 "cpg string, idx bigint, Z double")
+    ld = spark.createDataFrame([(int(idx[a]), int(idx[b]), float(R[a, b])) for a, b in zip(*np.triu_indices(25))], PAIRS)
+    found = sorted(signals.conditional_signals(rows, ld).collect(), key=lambda r: r.step)
+    chosen = [r.idx // 3 for r in found]
+    assert chosen[0] == int(np.argmax(np.abs(z))) and {5, 9} <= set(chosen) and [r.step for r in found] == list(range(1, len(found) + 1))
+    # Joint z-scores are those of a regression on all chosen variants together.
+    inverse = np.linalg.inv(R[np.ix_(chosen, chosen)])
+    assert np.allclose([r.z_joint for r in found], inverse @ z[chosen] / np.sqrt(np.diag(inverse)))
+    first, second = chosen[:2]
+    assert math.isclose(found[1].z_step, (z[second] - R[first, second] * z[first]) / math.sqrt(1 - R[first, second] ** 2))
+
+
+def test_imputed_scores_come_near_the_hidden_ones(spark):
+    z, R = locus(2)
+    hidden = [4, 10, 17]
+    panel = spark.createDataFrame([(i, "1", 1000 + i) for i in range(25)] + [(90, "1", 1_501_006), (91, "1", 1_501_005), (92, "2", 1000)],
+                                  "idx bigint, contig string, pos bigint")
+    rows = spark.createDataFrame([("a", i, float(z[i])) for i in range(25) if i not in hidden], "cpg string, idx bigint, Z double")
+    pairs = [(int(a), int(b), float(R[a, b])) for a, b in zip(*np.triu_indices(25))]
+    ld = spark.createDataFrame(pairs + [(6, 90, 0.5), (6, 91, 0.5), (6, 92, 0.5)], PAIRS)
+    lead = spark.createDataFrame([("a", "1", 1005)], "cpg string, chr string, pos bigint")
+    found = {r.idx: r for r in imputation.impute_zscores(rows, lead, panel, ld).collect()}
+    assert set(found) == {*hidden, 91}
+    known = [i for i in range(25) if i not in hidden]
+    weights = np.linalg.solve(R[np.ix_(known, known)] + 0.1 * np.eye(len(known)), R[np.ix_(known, hidden)])
+    assert np.allclose([found[i].Z for i in hidden], weights.T @ z[known])
+    assert np.allclose([found[i].info for i in hidden], (weights * R[np.ix_(known, hidden)]).sum(0))
+    assert all(abs(found[i].Z - z[i]) < 5 for i in hidden)
+
+
+def test_modules_follow_long_chains(spark):
+    # Trait k shares a variant with trait k + 1 in one long chain; "z" stands alone.
+    rows = [(f"t{k:02}", i) for k in range(40) for i in (k, k + 1)] + [("z", 99), ("none", 5)]
+    files = spark.createDataFrame([(f"{t}_susie.csv", t, i, None if t == "none" else "CS1") for t, i in rows], "file_name string, cpg string, idx bigint, cs_id string")
+    whole = files.select(*[F.col(c) if c in files.columns else F.lit(None).alias(c) for c in schemas.RESULT_FILES.names])
+    found = {r.cpg: r[1:] for r in results.trait_modules(whole).collect()}
+    assert found == {**{f"t{k:02}": ("t00", 40, 41) for k in range(40)}, "z": ("z", 1, 1)}
