@@ -6,18 +6,22 @@ next to it, in the order in which they are expected to hold near vectors: by
 the distances to the cell's walls, ranked once for all queries. What the tables
 give is merged, and exact distances rank it.
 
+Rows and queries meet by cell: each row goes to the task that holds its cell of a
+table, together with neighbouring cells, and a query to those that hold cells it
+looks into. Cells that belong together agree in their first numbers, as many as it
+takes to keep them small; what is still crowded is split. A task returns at most
+``nearest`` rows per query, so no candidate pairs are stored or shuffled.
+
 Cells hold near rows reliably only up to some distance, which follows from their
 width and is measured on random pairs. A query that lacks neighbours within that
-distance, as it lies away from the others or the table is small, is compared
-with all rows.
-
-Queries meet rows in blocks of bounded size; a block pair returns at most
-``nearest`` rows per query, so no candidate pairs are stored or shuffled.
+distance, as it lies away from the others or the table is small, is afterwards
+compared with all rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from heapq import heappop, heappush
 
 import numpy as np
@@ -32,6 +36,8 @@ QUERIES_EACH = 1_000
 SAMPLE_ROWS = 2_000
 REACH_PAIRS = 1_000
 LEAST_CHANCE = 0.95
+# How many times fewer rows agree in one more number of their cells, at the default width.
+FEWER_EACH = 1.8
 
 
 def probe_order(functions: int, probes: int) -> np.ndarray:
@@ -88,6 +94,10 @@ class Hashing:
         steps = np.concatenate([steps, np.zeros((len(steps), 1), np.int64)], 1)
         return own[:, None] + steps[:, self.order].sum(2)
 
+    def joined(self, numbers: int) -> Hashing:
+        """The same tables with cells that agree in their first ``numbers`` numbers joined to one."""
+        return replace(self, factors=self.factors * (np.arange(self.factors.shape[1]) < numbers))
+
     def reach(self, seed: int) -> float:
         """The distance up to which a row is found with a chance of at least ``LEAST_CHANCE``."""
         rng = np.random.default_rng(seed)
@@ -112,6 +122,80 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _matrix(table: pa.Table | pa.RecordBatch, size: int) -> np.ndarray:
+    vectors = table["v"]
+    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return vectors.flatten().to_numpy().astype(float).reshape(-1, size)
+
+
+def _placed(rows: DataFrame, keys: Callable[[np.ndarray, int], np.ndarray], tables: int, size: int) -> DataFrame:
+    """Every row once for each table and distinct key that ``keys`` gives it: t, key, id and v."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = _matrix(batch, size)
+            for t in range(tables if len(x) else 0):
+                found = np.sort(keys(x, t).reshape(len(x), -1), axis=1)
+                fresh = np.concatenate([np.ones((len(x), 1), bool), found[:, 1:] != found[:, :-1]], 1)
+                for at in range(0, len(x), 1000):
+                    own = np.nonzero(fresh[at:at + 1000])
+                    some = batch.take(pa.array(own[0] + at))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own[0]), t, np.int32)), pa.array(found[at:at + 1000][own]),
+                                                      some["id"], some["v"]], ["t", "key", "id", "v"])
+    return rows.select("id", "v").mapInArrow(place, f"t int, key bigint, id {rows.schema['id'].dataType.simpleString()}, v {rows.schema['v'].dataType.simpleString()}")
+
+
+def _split(rows: DataFrame, queries: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with parts r and q, so that no meeting of ``keys``, r and q holds too many rows or queries.
+
+    Crowded rows are dealt to parts and meet every query, and the other way round.
+    """
+    def parts(side: DataFrame, name: str, most: int) -> DataFrame:
+        return side.groupBy(*keys).agg(F.ceil(F.count("*") / most).cast("int").alias(name))
+    sizes = parts(rows, "rows", ROWS_EACH).join(parts(queries, "queries", QUERIES_EACH), keys)
+
+    def dealt(count: str):
+        return F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+
+    def every(count: str):
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    return (rows.join(sizes, keys).select(*keys, "id", "v", dealt("rows").alias("r"), every("queries").alias("q")),
+            queries.join(sizes, keys).select(*keys, "id", "v", dealt("queries").alias("q"), every("rows").alias("r")))
+
+
+def _best(rows: DataFrame, queries: DataFrame, keys: list[str], nearest: int, size: int,
+          candidates: Callable[[np.ndarray, np.ndarray, int], np.ndarray] | None) -> DataFrame:
+    """query_id, vec_id and score of each query's ``nearest`` rows among those that it meets by ``keys``.
+
+    ``candidates`` tells which of a meeting's rows each query may take, all without it.
+    """
+    def look(key: tuple[pa.Scalar, ...], queries: pa.Table, table: pa.Table) -> pa.Table:
+        found: list[tuple] = []
+        if queries.num_rows and table.num_rows:
+            asked, x = _matrix(queries, size), _matrix(table, size)
+            ids, norms = np.array(table["id"].to_pylist()), (x * x).sum(1)
+            near = candidates(asked, x, key[0].as_py()) if candidates else None
+            for row, query_id in enumerate(queries["id"].to_pylist()):
+                some, vector = np.flatnonzero((ids != query_id) & (True if near is None else near[row])), asked[row]
+                if len(some) > nearest:
+                    # Keeps all that rounding could place among the nearest.
+                    rough, slack = norms[some] - 2 * (x[some] @ vector), 1e-9 * (norms[some].max() + norms.max())
+                    some = some[rough <= np.partition(rough, nearest - 1)[nearest - 1] + slack]
+                exact = np.sqrt(((x[some] - vector) ** 2).sum(1))
+                best = np.lexsort((ids[some], exact))[:nearest]
+                found += [(query_id, ids[i].item(), float(d)) for i, d in zip(some[best], exact[best])]
+        columns = list(zip(*found)) or [[], [], []]
+        return pa.table([pa.array(columns[0], queries["id"].type), pa.array(columns[1], table["id"].type),
+                         pa.array(columns[2], pa.float64())], names=["query_id", "vec_id", "score"])
+
+    rows, queries = _split(rows, queries, keys)
+    kind, where = rows.schema["id"].dataType.simpleString(), [*keys, "r", "q"]
+    tasks = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = (queries.repartition(tasks, *where).groupBy(*where).cogroup(rows.repartition(tasks, *where).groupBy(*where))
+                    .applyInArrow(look, f"query_id {kind}, vec_id {kind}, score double"))
+    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    return found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= nearest)
+
+
 def search(vectors: DataFrame, is_query: Column, nearest: int = 10, tables: int = 6, functions: int = 12,
            probes: int = 250, cell: float = 3.0, seed: int = 7, id_col: str = "vec_id",
            vector_col: str = "embedding") -> DataFrame:
@@ -123,73 +207,42 @@ def search(vectors: DataFrame, is_query: Column, nearest: int = 10, tables: int
     sample's commonest take no part. Every other row is hashed and can be found.
     A query gets fewer than ``nearest`` rows only if there are no more.
 
-    Returns query_id, rank (from 1), vec_id and score (the distance, in double
-    precision), ties to the smaller vec_id. A row never finds rows with its own id.
+    Returns query_id, rank (from 1), vec_id, score (the distance, in double
+    precision) and compared_all (whether the query had to be compared with all
+    rows), ties to the smaller vec_id. A row never finds rows with its own id.
     """
-    rows = vectors.select(column(id_col).alias("id"), column(vector_col).cast("array<double>").alias("v"),
-                          F.coalesce(is_query, F.lit(False)).alias("asks"))
+    vector = column(vector_col)
+    rows = vectors.select(column(id_col).alias("id"), vector.alias("v"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     rows = rows.filter(usable(F.col("v")) & F.col("id").isNotNull())
     taken = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("v").toArrow()["v"].to_pylist()
     lengths = [len(v) for v in taken] or [1]
     size = max(sorted(set(lengths)), key=lengths.count)
-    sample = np.array([v for v in taken if len(v) == size]).reshape(-1, size)
+    sample = np.array([v for v in taken if len(v) == size], float).reshape(-1, size)
     spread = float(np.sqrt(sample.var(0).sum())) if len(sample) > 1 else 0.0
     hashing = Hashing.drawn(size, cell * spread or 1.0, tables, functions, probes, seed)
     reach = hashing.reach(seed)
     rows = saved(rows.filter(F.size("v") == size), "vectors")
-    counts = rows.agg(F.count("*"), F.count_if("asks")).first()
-    row_blocks, query_blocks = max(1, -(-counts[0] // ROWS_EACH)), max(1, -(-counts[1] // QUERIES_EACH))
-
-    def blocks(n):
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    own = F.pmod(F.xxhash64("id"), F.lit(row_blocks)).cast("int").alias("r")
-    held = rows.select("id", "v", own, blocks(query_blocks).alias("q"))
-    asking = rows.filter("asks").select("id", "v", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(query_blocks)).cast("int").alias("q"),
-                                        blocks(row_blocks).alias("r"))
-
-    def matrix(table: pa.Table) -> np.ndarray:
-        return table["v"].combine_chunks().flatten().to_numpy().reshape(-1, size)
-
-    def look(queries: pa.Table, table: pa.Table) -> pa.Table:
-        found: list[tuple] = []
-        if queries.num_rows and table.num_rows:
-            asked, x, names = matrix(queries), matrix(table), table["id"].combine_chunks()
-            near = np.zeros((len(asked), len(x)), bool)
-            for t in range(tables):
-                keys, at = np.unique(hashing.cells(x, t)[0], return_inverse=True)
-                probed = hashing.probed(asked, t)
-                place = np.minimum(np.searchsorted(keys, probed), len(keys) - 1)
-                hit = np.zeros((len(asked), len(keys)), bool)
-                query, probe = np.nonzero(keys[place] == probed)
-                hit[query, place[query, probe]] = True
-                near |= hit[:, at]
-            ids, norms = np.array(names.to_pylist()), (x * x).sum(1)
-
-            def ranked(some: np.ndarray, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                rough = norms[some] - 2 * (x[some] @ vector)
-                if len(some) > nearest:
-                    # Keeps all that rounding could place among the nearest.
-                    slack = 1e-9 * (norms[some].max() + norms.max())
-                    some = some[rough <= np.partition(rough, nearest - 1)[nearest - 1] + slack]
-                exact = np.sqrt(((x[some] - vector) ** 2).sum(1))
-                best = np.lexsort((ids[some], exact))[:nearest]
-                return some[best], exact[best]
-
-            for row, query_id in enumerate(queries["id"].to_pylist()):
-                others = ids != query_id
-                best, exact = ranked(np.flatnonzero(near[row] & others), asked[row])
-                if len(best) < nearest or exact[-1] > reach:
-                    best, exact = ranked(np.flatnonzero(others), asked[row])
-                found += [(query_id, ids[i].item(), float(d)) for i, d in zip(best, exact)]
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.table([pa.array(columns[0], queries["id"].type), pa.array(columns[1], table["id"].type),
-                         pa.array(columns[2], pa.float64())], names=["query_id", "vec_id", "score"])
-
-    kind = rows.schema["id"].dataType.simpleString()
-    tasks = row_blocks * query_blocks
-    found = (asking.repartition(tasks, "q", "r").groupBy("q", "r").cogroup(held.repartition(tasks, "q", "r").groupBy("q", "r"))
-                   .applyInArrow(look, f"query_id {kind}, vec_id {kind}, score double"))
-    order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= nearest)
-                 .select("query_id", "rank", "vec_id", "score"))
+    asking = rows.filter("asks").select("id", "v")
+
+    def candidates(asked: np.ndarray, x: np.ndarray, t: int) -> np.ndarray:
+        keys, at = np.unique(hashing.cells(x, t)[0], return_inverse=True)
+        probed = hashing.probed(asked, t)
+        place = np.minimum(np.searchsorted(keys, probed), len(keys) - 1)
+        hit = np.zeros((len(asked), len(keys)), bool)
+        query, probe = np.nonzero(keys[place] == probed)
+        hit[query, place[query, probe]] = True
+        return hit[:, at]
+
+    numbers = int(np.clip(np.ceil(np.log(max(rows.count(), 1) / ROWS_EACH) / np.log(FEWER_EACH)), 0, functions))
+    joined = hashing.joined(numbers)
+    held = _placed(rows, lambda x, t: joined.cells(x, t)[0], tables, size)
+    visits = _placed(asking, joined.probed, tables, size)
+    found = saved(_best(held, visits, ["t", "key"], nearest, size, candidates), "near")
+
+    # Queries that may have nearer rows outside the cells that they looked into.
+    sure = found.filter((F.col("rank") == nearest) & (F.col("score") <= reach)).select("query_id")
+    unsure = saved(asking.join(sure, F.col("id") == F.col("query_id"), "left_anti"), "unsure")
+    one = F.lit(0).alias("t")
+    rest = _best(rows.select(one, "id", "v"), unsure.select(one, "id", "v"), ["t"], nearest, size, None)
+    parts = found.join(sure, "query_id", "left_semi").withColumn("compared_all", F.lit(False)).unionByName(rest.withColumn("compared_all", F.lit(True)))
+    return parts.select("query_id", "rank", "vec_id", "score", "compared_all")

@@ -145,3 +145,27 @@ def test_archives_of_other_writers(spark):
     assert [r.record_type for r in found] == ["warcinfo", *["response"] * 7, "request", "metadata", "response"]
     assert [bytes(r.payload) for r in found] == [b"software: x\r\n\r\nformat: y", *[b"hello"] * 7, b"", b"a: b", b"hello"]
     assert all(r.intact and r.payload_digest == hashlib.sha1(bytes(r.payload)).hexdigest() for r in found)
+
+
+@pytest.mark.parametrize("clustered", [True, False])
+def test_few_pairs_are_compared(spark, monkeypatch, clustered):
+    """Rows meet queries by cell: hardly any query needs a comparison with all rows, and none is lost."""
+    monkeypatch.setattr(neighbours, "ROWS_EACH", 500)
+    monkeypatch.setattr(neighbours, "QUERIES_EACH", 10)
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(6000, 12))
+    if clustered:
+        x = x / 20 + rng.normal(size=(40, 12))[rng.integers(0, 40, 6000)]
+        x[:2000] = x[0] + rng.normal(size=(2000, 12)) / 1000  # a third of all rows lie in one place
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = defaultdict(set)
+    rows = neighbours.search(vectors, F.col("vec_id") % 50 == 0).collect()
+    for r in rows:
+        found[r.query_id].add(r.vec_id)
+    hits = 0
+    for query in range(0, 6000, 50):
+        exact = ((x - x[query]) ** 2).sum(1)
+        exact[query] = np.inf
+        hits += len(found[query] & set(np.argsort(exact)[:10].tolist()))
+    assert hits / 1200 >= 0.9 and len(rows) == 1200
+    assert np.mean([r.compared_all for r in rows]) < 0.1
