@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import consistency, imputation, signals
+from ..operators import consistency, imputation, prediction, signals
+from ..operators.harmonise import harmonise
 from ..operators.single_effect import finemap_single_effect
-from ..session import work_path
+from ..session import checkpoint_root, work_path
 from .inputs import MATCHED_CTE, Inputs
+from .jobs import export_solver_inputs_job
 
 
 def finemap_l1(spark: SparkSession, root: str) -> DataFrame:
@@ -91,6 +93,25 @@ def impute_zscores(spark: SparkSession, root: str) -> DataFrame:
     return imputation.impute_zscores(t.matched_checkpoint, t.lead, t.panel, t.ld)
 
 
+def prediction_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Joint weights that predict every trait from its variants over the whole genome."""
+    t = Inputs(spark, root)
+    checkpoint_root(spark)
+    return prediction.prediction_weights(harmonise(t.clean, t.panel).checkpoint(), t.ld)
+
+
+def trait_causality(spark: SparkSession, root: str) -> DataFrame:
+    """Causal effects between traits, from the independent signals of one at which the other has an effect."""
+    t = Inputs(spark, root)
+    return prediction.trait_causality(t.matched_checkpoint, signals.independent_signals(t.matched_checkpoint, t.ld))
+
+
+def export_solver_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Every trait's harmonised rows and correlation matrix, written as files for an external solver."""
+    t, out = Inputs(spark, root), work_path(spark, "solver-inputs")
+    return export_solver_inputs_job(t.matched_checkpoint, t.ld, out)
+
+
 def panel_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Per trait, variants whose z-score disagrees with the lead's through the panel's correlations."""
     t = Inputs(spark, root)

@@ -28,6 +28,7 @@ from ..session import checkpoint_root, work_path
 from ..sources import delimited as D
 from ..sources import sinks
 from ..sources import tables as S
+from ..sources.solver_files import export_solver_inputs
 from .inputs import Inputs
 
 
@@ -145,10 +146,16 @@ def ld_tiles_job(spark: SparkSession, ld_path: str, out_path: str) -> DataFrame:
     return spark.read.schema(M.TILES).parquet(out_path)
 
 
+def export_solver_inputs_job(loci: DataFrame, ld: DataFrame, out_dir: str) -> DataFrame:
+    """Write each trait's solver files to ``out_dir/files``; return the table of what they hold."""
+    sinks.write_table(export_solver_inputs(loci, ld, f"{out_dir}/files"), f"{out_dir}/written")
+    return loci.sparkSession.read.parquet(f"{out_dir}/written")
+
+
 def merge_job(files: DataFrame, out_path: str, on_invalid: str = "reject") -> DataFrame:
-    """Validate and stack result rows; write the merged table and return the merge report."""
+    """Validate and stack result rows; write the merged table in order of file name and return the merge report."""
     merged = R.merge_results(files, on_invalid=on_invalid)
-    sinks.write_table(merged, out_path)
+    sinks.write_table(merged.repartitionByRange("file_name").sortWithinPartitions("file_name"), out_path)
     return R.merge_report(files)
 
 
