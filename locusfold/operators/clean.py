@@ -15,7 +15,7 @@ functions that would put all rows of a trait into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -68,13 +68,15 @@ def quarantine_malformed(assoc: DataFrame) -> DataFrame:
     Reasons in order: NULL_CPG, BAD_SNP (id does not parse), BAD_PVAL (null,
     NaN or outside [0, 1]), ZERO_SE (se zero or null).
     """
+    return assoc.select("cpg", "snp", _reason().alias("reason")).filter(F.col("reason").isNotNull())
+
+
+def _reason() -> Column:
     p = F.col("pval")
-    reason = (F.when(F.col("cpg").isNull(), "NULL_CPG")
-               .when(~V.snp_is_valid("snp"), "BAD_SNP")
-               .when(~V.valid_pval("pval") | (p < 0) | (p > 1), "BAD_PVAL")
-               .when(F.col("se").isNull() | (F.col("se") == 0), "ZERO_SE"))
-    return (assoc.select("cpg", "snp", reason.alias("reason"))
-            .filter(F.col("reason").isNotNull()))
+    return (F.when(F.col("cpg").isNull(), "NULL_CPG")
+             .when(~V.snp_is_valid("snp"), "BAD_SNP")
+             .when(~V.valid_pval("pval") | (p < 0) | (p > 1), "BAD_PVAL")
+             .when(F.col("se").isNull() | (F.col("se") == 0), "ZERO_SE"))
 
 
 def _rows_of_significant_traits(assoc: DataFrame, threshold: float) -> DataFrame:
@@ -99,6 +101,22 @@ def clean_rows(assoc: DataFrame, significant_ids: DataFrame) -> DataFrame:
     return candidate_rows(assoc.filter(F.col("cpg").isNotNull()).join(significant_ids.select("cpg"), "cpg", "left_semi"))
 
 
+def sorted_rows(assoc: DataFrame, significant_ids: DataFrame) -> DataFrame:
+    """Cleaned and quarantined rows in one pass: ``outcome`` (clean or quarantine), ``reason`` and the cleaned columns.
+
+    A row of a significant trait can be both, as a bad p-value or a standard error of zero does not keep it out of
+    the cleaned table; it then comes twice. All other rows are left out.
+    """
+    marked = assoc.join(significant_ids.select("cpg").distinct().withColumn("_significant", F.lit(True)), "cpg", "left")
+    kept = F.col("cpg").isNotNull() & F.col("_significant") & _kept_snp()
+    reason = _reason()
+    outcomes = F.array_compact(F.array(F.when(kept, "clean"), F.when(reason.isNotNull(), "quarantine")))
+    return (with_parsed_snp(marked).withColumns({"outcomes": outcomes, "reason": reason}).filter(F.size("outcomes") > 0)
+            .withColumn("significant", F.coalesce("_significant", F.lit(False)))
+            .withColumn("Z", V.z_score("beta_a1", "se"))
+            .select(F.explode("outcomes").alias("outcome"), "reason", *schemas.CLEAN_COLUMNS))
+
+
 def candidate_rows(assoc: DataFrame) -> DataFrame:
     """Rows that pass the row rules, in the cleaned form; those of significant traits are the cleaned rows."""
     return (with_parsed_snp(assoc.filter(F.col("cpg").isNotNull())).filter(_kept_snp())

@@ -33,28 +33,27 @@ from .inputs import Inputs
 
 
 def clean_job(spark: SparkSession, assoc_path: str, out_dir: str, fmt: str = "parquet") -> dict:
-    """Clean raw associations; write ``trait_profile``, ``clean``, ``quarantine`` and ``clean_report``.
+    """Clean raw associations; write ``trait_profile``, ``rows`` and ``clean_report``.
 
-    The raw rows are scanned three times: once for the per-trait profile
-    (significance and rows kept by each step), once for the cleaned rows of
-    the significant traits named by the written profile, and once for the
-    quarantine. The report is an aggregate of the profile.
+    The raw rows are scanned twice: once for the per-trait profile (significance and
+    rows kept by each step), and once to write the cleaned rows of the significant traits
+    and the quarantined rows, each in a folder of its own under ``rows``. The write counts
+    both as it goes. The report is an aggregate of the profile.
 
-    Returns the paths and the report rows (step, rows, traits) plus the
-    share of significant traits among all traits.
+    Returns the paths, the report rows (step, rows, traits), the counts of rows
+    written and the share of significant traits among all traits.
     """
     assoc = S.read_associations(spark, assoc_path, fmt=fmt)
     sinks.write_table(C.trait_profile(assoc), f"{out_dir}/trait_profile")
     profile = spark.read.parquet(f"{out_dir}/trait_profile")
     significant = profile.filter(F.col("significant")).select("cpg")
-    sinks.write_table(C.clean_rows(assoc, significant), f"{out_dir}/clean")
-    sinks.write_table(C.quarantine_malformed(assoc), f"{out_dir}/quarantine")
+    written = sinks.write_parts(C.sorted_rows(assoc, significant), f"{out_dir}/rows", "outcome", ["clean", "quarantine"])
     sinks.write_table(C.clean_report_from_profile(profile), f"{out_dir}/clean_report")
     report = spark.read.parquet(f"{out_dir}/clean_report")
     by_step = {r["step"]: r for r in report.collect()}
     share = (by_step["significant"]["traits"] / by_step["raw"]["traits"]) if by_step["raw"]["traits"] else 0.0
-    return {"clean": f"{out_dir}/clean", "quarantine": f"{out_dir}/quarantine",
-            "profile": f"{out_dir}/trait_profile",
+    return {"clean": f"{out_dir}/rows/outcome=clean", "quarantine": f"{out_dir}/rows/outcome=quarantine",
+            "profile": f"{out_dir}/trait_profile", "written": written,
             "report": [r.asDict() for r in by_step.values()], "significant_share": share}
 
 

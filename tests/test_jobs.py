@@ -7,11 +7,13 @@ import pytest
 import pyspark.sql.functions as F
 from pyspark.sql import Window
 
+from locusfold.operators import clean as C
 from locusfold.operators import results as R
 from locusfold.operators.ranking import global_rank
 from locusfold.plans import jobs
 from locusfold.plans.inputs import Inputs
 from locusfold.sources import sinks
+from tables import assoc_row, write_tables
 
 
 def test_global_rank_equals_row_number(spark):
@@ -96,6 +98,19 @@ def test_clean_job_tables_equal_the_queries_from_raw_rows(spark, data_dir):
     assert _rows(written.matched) == _rows(raw.matched)
 
 
+def test_cleaning_counts_what_it_writes(spark, data_dir):
+    t = Inputs(spark, os.path.join(data_dir, "odd"))
+    res = jobs.clean_job(spark, t.path("assoc_raw"), tempfile.mkdtemp(prefix="run-"))
+    quarantine = spark.read.parquet(res["quarantine"]).select("cpg", "snp", "reason")
+    assert _rows(quarantine) == _rows(C.quarantine_malformed(t.assoc)) and res["written"]["quarantine"] == quarantine.count() > 0
+    assert res["written"]["clean"] == spark.read.parquet(res["clean"]).count() == next(r["rows"] for r in res["report"] if r["step"] == "snps_only")
+    # Without significant traits there is an empty cleaned table; without bad rows an empty quarantine.
+    one = write_tables(spark, assoc_raw=[assoc_row("cg1", "chr1:5:SNP", 0.5)])
+    res = jobs.clean_job(spark, f"{one}/assoc_raw.parquet", tempfile.mkdtemp(prefix="run-"))
+    assert res["written"] == {"clean": 0, "quarantine": 0}
+    assert spark.read.parquet(res["clean"]).isEmpty() and spark.read.parquet(res["quarantine"]).isEmpty()
+
+
 def test_requested_traits_resume_without_loss_or_repeats(spark, data_dir):
     source = os.path.join(data_dir, "odd")
     root, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
