@@ -82,18 +82,7 @@ def shrink_z(z: np.ndarray, n: float) -> np.ndarray:
 
 def _log_bf(betahat, shat2, v):
     """Per-variant log Bayes factor of a single effect with prior variance v."""
-    return 0.5 * np.log(shat2 / (v + shat2)) + 0.5 * (betahat * betahat / shat2) * (v / (v + shat2))
-
-
-def _logsumexp(x):
-    m = np.max(x)
-    return m + np.log(np.sum(np.exp(x - m)))
-
-
-def _lbf_model(betahat, shat2, log_prior, v):
-    if v <= 0:
-        return 0.0
-    return _logsumexp(_log_bf(betahat, shat2, v) + log_prior)
+    return 0.5 * np.log(shat2 / (v + shat2)) + betahat * betahat * (0.5 / shat2 * (v / (v + shat2)))
 
 
 def _lbf_model_grid(z2, shat2, log_prior, log_v):
@@ -183,7 +172,7 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
     d = scale * R.diagonal().astype(float)
     if np.any(d <= 0):
         raise ValueError("correlation matrix has a non-positive diagonal")
-    d_common = float(d[0]) if np.all(d == d[0]) else None
+    each = float(d[0]) if np.all(d == d[0]) else d
     yty = scale
     # With a uniform prior and a unit diagonal all variants have the same prior
     # and standard error, which are then carried as scalars.
@@ -202,6 +191,7 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
     fit = SusieFit(alpha, mu, mu2, V, lbf)
     prev = -np.inf
     marked = None
+    shat2 = sigma2 / each
     for it in count() if max_iter is None else range(max_iter):
         # Fits that take long search for the best prior variances in every tenth pass only. In
         # between, each becomes its effect's second moment, which never lowers the bound either.
@@ -209,28 +199,30 @@ def susie_rss(z: np.ndarray, R: np.ndarray, n: float, L: int = DEFAULT_L,
         for l in range(L):
             xtxr_minus = xtxr - xtx_b[l]
             r = xty - xtxr_minus
-            betahat = r / d
-            shat2 = sigma2 / d_common if d_common else sigma2 / d
+            betahat = r / each
             if estimate_prior_variance and searches:
                 V[l], lbf[l] = _optimise_prior_variance(betahat, shat2, log_prior, V[l] if it else 0.0)
-            else:
-                if estimate_prior_variance:
-                    V[l] = (alpha[l] * mu2[l]).sum() if V[l] > 0 else 0.0
-                lbf[l] = _lbf_model(betahat, shat2, log_prior, V[l])
+            elif estimate_prior_variance:
+                V[l] = alpha[l] @ mu2[l] if V[l] > 0 else 0.0
             if V[l] > 0:
                 lbfj = _log_bf(betahat, shat2, V[l]) + log_prior
-                w = np.exp(lbfj - np.max(lbfj))
-                alpha[l] = w / w.sum()
-                post_var = 1.0 / (1.0 / V[l] + d / sigma2)
-                mu[l] = post_var * r / sigma2
+                most = lbfj.max()
+                w = np.exp(lbfj - most)
+                total = w.sum()
+                alpha[l] = w / total
+                if not (estimate_prior_variance and searches):
+                    lbf[l] = most + np.log(total)
+                post_var = 1.0 / (1.0 / V[l] + each / sigma2)
+                mu[l] = (post_var / sigma2) * r
                 mu2[l] = post_var + mu[l] * mu[l]
             else:
+                lbf[l] = 0.0
                 alpha[l] = prior
                 mu[l] = 0.0
                 mu2[l] = 0.0
-            kl[l] = (-lbf[l] + (alpha[l] * mu[l] * r).sum() / sigma2
-                     - 0.5 * (alpha[l] * mu2[l] * d).sum() / sigma2)
-            xtx_b[l] = scale * (R @ (alpha[l] * mu[l]))
+            b_l = alpha[l] * mu[l]
+            kl[l] = -lbf[l] + (b_l @ r) / sigma2 - 0.5 * (alpha[l] @ (mu2[l] * each)) / sigma2
+            xtx_b[l] = scale * (R @ b_l)
             xtxr = xtxr_minus + xtx_b[l]
         b = alpha * mu
         bbar = b.sum(axis=0)
