@@ -89,6 +89,27 @@ def test_imputed_scores_come_near_the_hidden_ones(spark):
     assert all(abs(found[i].Z - z[i]) < 5 for i in hidden)
 
 
+def most_rows(node) -> int:
+    """The most rows that any step of an executed plan gave."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return most_rows(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return most_rows(node.plan())
+    rows, children = node.metrics().get("numOutputRows"), node.children()
+    return max([rows.get().value() if rows.isDefined() else 0, *[most_rows(children.apply(k)) for k in range(children.size())]])
+
+
+def test_imputation_leaves_uncorrelated_variants_alone(spark):
+    # Ten traits share a window with 1,000 panel variants, of which one correlates with their measured variant.
+    panel = spark.range(1000).selectExpr("id AS idx", "'1' AS contig", "id AS pos")
+    rows = spark.createDataFrame([(f"t{k}", 5, 4.0) for k in range(10)], "cpg string, idx bigint, Z double")
+    lead = spark.createDataFrame([(f"t{k}", "1", 5) for k in range(10)], "cpg string, chr string, pos bigint")
+    found = imputation.impute_zscores(rows, lead, panel, spark.createDataFrame([(5, 5, 1.0), (5, 8, 0.55)], PAIRS))
+    assert sorted((r.cpg, r.idx) for r in found.collect()) == [(f"t{k}", 8) for k in range(10)]
+    assert most_rows(found._jdf.queryExecution().executedPlan()) <= 1000
+
+
 def test_modules_follow_long_chains(spark):
     # Trait k shares a variant with trait k + 1 in one long chain; "z" stands alone.
     rows = [(f"t{k:02}", i) for k in range(40) for i in (k, k + 1)] + [("z", 99), ("none", 5)]
