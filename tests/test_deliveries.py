@@ -6,10 +6,12 @@ import io
 import lzma
 import math
 import tempfile
+import time
 import zipfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from locusfold import schemas
 from locusfold.plans import jobs
@@ -47,6 +49,13 @@ def test_one_gzip_file_feeds_many_tasks(spark, small_batches, line_end):
         assert (r.snp, r.beta_a1, r.se, r.pval, r.samplesize, r.allele1, r.AF) == (f"chr1:{k}:SNP", k / 7, math.inf, 1e-300, k, texts[k % len(texts)], None)
 
 
+def test_whole_numbers_with_a_point_are_read_fast(spark):
+    texts = spark.range(200_000).select(F.concat("id", F.lit(".0")).alias("text"))
+    began = time.monotonic()
+    assert texts.agg(F.sum(D.read_as(F.col("text"), T.LongType()))).first()[0] == 199_999 * 100_000
+    assert time.monotonic() - began < 10  # well under a second, unless each of them raises an error inside
+
+
 def test_unreadable_values_are_reported(spark):
     folder, out = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
     with gzip.open(f"{folder}/all.csv.gz", "wt") as file:
