@@ -49,6 +49,18 @@ def test_one_gzip_file_feeds_many_tasks(spark, small_batches, line_end):
         assert (r.snp, r.beta_a1, r.se, r.pval, r.samplesize, r.allele1, r.AF) == (f"chr1:{k}:SNP", k / 7, math.inf, 1e-300, k, texts[k % len(texts)], None)
 
 
+def test_blocks_of_a_large_file_are_not_gathered_in_memory(spark):
+    # Spark writes a shuffle of up to 200 partitions as it comes; for more it sorts the one task's rows in memory.
+    folder, usual = tempfile.mkdtemp(prefix="run-"), spark.conf.get("spark.sql.shuffle.partitions")
+    with gzip.open(f"{folder}/all.csv.gz", "wt") as file:
+        file.write(HEADER + "\ncg1,chr1:1:SNP,1,1,1,1,A,\n")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        assert D.read_large_gzip(spark, folder, schemas.ASSOC_RAW).rdd.getNumPartitions() <= 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_whole_numbers_with_a_point_are_read_fast(spark):
     texts = spark.range(200_000).select(F.concat("id", F.lit(".0")).alias("text"))
     began = time.monotonic()
