@@ -156,6 +156,23 @@ def test_tiles_hold_the_matrix_and_serve_loci(spark, data_dir):
     assert expected.count() == found.count() > 0 and expected.exceptAll(found).isEmpty()
 
 
+def test_matrix_rows_travel_once_and_whole(spark):
+    idx, z, R, n = locus(30, 11)
+    _, ld = tables(spark, ("a", idx, z, R, n))
+    members = spark.createDataFrame([(cpg, int(i)) for cpg, own in (("a", idx[::2]), ("b", idx[5:9])) for i in own] + [("b", 999)], "cpg string, idx bigint")
+    expected = {(r.cpg, r.i, r.j): r.r for r in M.submatrix(members, ld).collect()}
+    for given in (ld, M.tiles(ld)):
+        rows = C.matrix_rows(members, given).toPandas()
+        assert len(rows) == 15 + 4
+        found = {}
+        for cpg, own in rows.groupby("_key"):
+            variants = np.sort([r.idx for r in members.collect() if r.cpg == cpg])
+            i, j, r = C.unpacked(own)
+            inside, a, b = C.places(variants, i, j)
+            found.update({(cpg, variants[x], variants[y]): v for x, y, v in zip(a, b, r[inside])})
+        assert found == expected
+
+
 def test_invalid_loci(spark):
     clean = spark.createDataFrame([("a", "chr1:5:SNP", "1", 5), ("a", "chr1:0:SNP", "1", 0), ("b", "chr1:0:SNP", "1", 0), ("b", "chrMT:16570:SNP", "MT", 16570),
                                    ("c", "chr77:1:SNP", "77", 1), ("d", "chrMT:16569:SNP", "MT", 16569)], "cpg string, snp string, chr string, pos bigint")
