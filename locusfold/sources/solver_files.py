@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators import consistency as C
-from ..operators import ld as M
 from ..operators.modules import ship_by_value
 
 
@@ -25,15 +24,15 @@ def export_solver_inputs(matched: DataFrame, ld: DataFrame, folder: str) -> Data
     ship_by_value(C.__name__, __name__)
     repeated = matched.groupBy("cpg", "idx").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("cpg").distinct()
     rows = matched.join(repeated, "cpg", "left_anti")
-    entries = C.packed(M.submatrix(rows.select("cpg", "idx"), ld))
+    entries = C.matrix_rows(rows.select("cpg", "idx"), ld)
 
     def write(key: tuple[pa.Scalar, ...], rows: pa.Table, entries: pa.Table) -> pa.Table:
         rows = rows.sort_by("idx")
         idx = rows["idx"].to_numpy()
         i, j, r = C.unpacked(entries.to_pandas())
-        a, b = np.searchsorted(idx, i), np.searchsorted(idx, j)
+        inside, a, b = C.places(idx, i, j)
         matrix = np.zeros((len(idx), len(idx)))
-        matrix[a, b] = matrix[b, a] = r
+        matrix[a, b] = matrix[b, a] = r[inside]
         parts = urlparse(folder)
         store, root = (fs.LocalFileSystem(), unquote(parts.path)) if parts.scheme in ("", "file") else fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
