@@ -165,3 +165,25 @@ def test_fit_equals_the_plainly_written_model():
         pip, V = _plain_fit(z, R, 5000, 8)
         assert np.allclose(fit.pip(), pip, atol=1e-4)
         assert np.allclose(fit.prior_variance, V, rtol=1e-2, atol=1e-8)
+
+
+def test_effects_that_pull_against_each_other_do_not_creep_for_thousands_of_passes():
+    # Made-up z-scores that differ more than variants correlated this strongly allow.
+    R = 0.9997 ** np.abs(np.subtract.outer(np.arange(3), np.arange(3)))
+    z = np.array([8.0, 7.0, 3.0])
+    fit = S.susie_rss(z, R, 5000)
+    assert fit.converged and fit.iterations < 1200
+    assert np.all(np.diff(fit.elbo) >= -1e-6)
+    together = S.susie_many([(z, R, 5000)] * 2, L=3)
+    assert all(f.converged and np.isclose(f.elbo[-1], fit.elbo[-1], atol=0.01) for f in together)
+
+
+def test_loci_fit_together_equal_those_fit_alone():
+    loci = [_locus(p, p, effects) for p, effects in ((8, ((0.4, 0.08),)), (40, ((0.3, 0.07), (0.7, -0.06))), (25, ()), (60, ((0.5, 0.1),)))]
+    loci.append((np.zeros(10), np.eye(10), 1000))
+    for (z, R, n), found in zip(loci, S.susie_many(loci)):
+        alone = S.susie_rss(z, R, n)
+        assert found.iterations == alone.iterations
+        assert np.allclose(found.pip(), alone.pip(), atol=1e-8)
+        assert np.allclose(found.prior_variance, alone.prior_variance, rtol=1e-6)
+        assert np.allclose(found.posterior_mean(), alone.posterior_mean(), atol=1e-8)
