@@ -178,6 +178,17 @@ def test_effects_that_pull_against_each_other_do_not_creep_for_thousands_of_pass
     assert all(f.converged and np.isclose(f.elbo[-1], fit.elbo[-1], atol=0.01) for f in together)
 
 
+def test_effects_whose_joint_optimum_has_other_signs_do_not_creep_towards_it():
+    # Made-up z-scores that differ more than variants correlated this strongly allow.
+    R = 0.99997 ** np.abs(np.subtract.outer(np.arange(3), np.arange(3)))
+    z = np.array([-9.0, -6.0, -6.0])
+    fit = S.susie_rss(z, R, 5000, max_iter=2500)
+    assert fit.converged and fit.iterations < 1200
+    assert np.all(np.diff(fit.elbo) >= -1e-6)
+    together, = S.susie_many([(z, R, 5000)], L=3)
+    assert together.iterations == fit.iterations and np.isclose(together.elbo[-1], fit.elbo[-1], atol=0.01)
+
+
 def test_loci_fit_together_equal_those_fit_alone():
     loci = [_locus(p, p, effects) for p, effects in ((8, ((0.4, 0.08),)), (40, ((0.3, 0.07), (0.7, -0.06))), (25, ()), (60, ((0.5, 0.1),)))]
     loci.append((np.zeros(10), np.eye(10), 1000))
