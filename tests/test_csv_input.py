@@ -37,6 +37,24 @@ def test_a_missing_column_is_named(spark):
     assert [(r.cpg, r.pip, r.header[:2]) for r in lacking.collect()] == [(None, 0.5, ["snp", "pip"])]
 
 
+def test_gzip_files_are_decompressed_once_and_parsed_in_blocks(spark):
+    text = ('cpg,snp,beta_a1,se,pval,allele1,allele2\ncg1,chr1:5:SNP,1e400, 2 ,-nan,"x\r\ny",\ncg2,chr1:6:SNP,Infinity,1\n'
+            'cg3,chr1:7:SNP,5e-324,0.1,NaN,"",\u00e4,"one\nmore"\ncpg,snp,beta_a1,se,pval,allele1,allele2\n')
+    found = S.read_associations(spark, _write(text), "csv")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 1
+    rows = {r.cpg: r for r in found.collect()}
+    assert len(rows) == 3
+    assert [rows["cg1"][c] for c in ("beta_a1", "se", "pval", "allele1", "allele2")] == [math.inf, 2.0, None, "x\r\ny", None]
+    assert [rows["cg2"][c] for c in ("beta_a1", "se", "pval", "allele1", "allele2")] == [math.inf, 1.0, None, None, None]
+    assert (rows["cg3"].beta_a1, rows["cg3"].se, rows["cg3"].allele1, rows["cg3"].allele2) == (5e-324, 0.1, "", "\u00e4")
+    assert math.isnan(rows["cg3"].pval)
+
+
+def test_a_file_of_only_a_header_must_have_the_columns(spark):
+    with pytest.raises(Exception, match="no column pval in"):
+        S.read_associations(spark, _write("cpg,snp,beta_a1,se\n"), "csv").collect()
+
+
 def test_mhc_rows_are_found_by_the_second_part(spark):
     rows = [("cg1", s, 1e-9) for s in ("chr6:26000000", "chr6:26000000:SNP:x", "chr6:25000000:SNP", "chr6:2e7:SNP", "chr6:24999999:SNP", "chr5:26000000:SNP")]
     found = C.mhc_excluded(spark.createDataFrame(rows, "cpg string, snp string, pval double")).collect()
